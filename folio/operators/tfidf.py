@@ -16,10 +16,12 @@ join, splitting skewed (very common) terms.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.tfidf import with_term_frequency
+from folio.operators.partitioning import spread_partitions
 from folio.operators.text import remove_stop_words, split_sentences, tokenize
 
 VECTOR_TYPE = "array<struct<term:string,tfidf:double>>"
@@ -124,6 +126,12 @@ class TfidfCorpus:
     ``docs`` must have a unique ``doc_key`` per document; ``group_key`` (the
     book) is carried along for nesting. Each attribute is a DataFrame that
     Spark evaluates only when an action asks for it.
+
+    The sentence table feeds N, the document frequencies, the scores and the
+    join back to sentence texts. With ``cache=True`` it is persisted
+    (memory, spilling to disk) so the splitting and tokenizing run once;
+    blocks lost with an executor are recomputed from the lineage. Call
+    :meth:`unpersist` when done.
     """
 
     def __init__(
@@ -135,12 +143,16 @@ class TfidfCorpus:
         group_key: str | None = "asin",
         min_chars: int = 10,
         min_len: int = 3,
+        cache: bool = False,
     ):
         self.doc_key = doc_key
         self.group_key = group_key
         self.keys = (doc_key, "sentence_pos")
         keep = (doc_key,) if group_key is None else (doc_key, group_key)
+        docs = spread_partitions(docs, doc_key)
         self.features = sentence_features(docs, stop_words, text, keep, doc_key, min_chars, min_len)
+        if cache:
+            self.features = self.features.persist(StorageLevel.MEMORY_AND_DISK)
         self.n_sentences = sentence_count(self.features)
         self.tokenized = self.features.where(F.size("tokens") > 0)
         self.doc_freq = document_frequency(self.tokenized)
@@ -150,6 +162,9 @@ class TfidfCorpus:
         self.tf = term_frequency(self.tokenized, carry)
         self.scores = tfidf_scores(self.tf, self.idf, carry)
 
+    def unpersist(self) -> None:
+        self.features.unpersist()
+
     def vectors(self) -> DataFrame:
         return sentence_vectors(self.scores, self.keys)
 

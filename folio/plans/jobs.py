@@ -34,6 +34,7 @@ from folio.operators.sampling import (
     rank_within_groups,
     select_groups_to_budget,
 )
+from folio.operators.partitioning import spread_partitions
 from folio.operators.tfidf import TfidfCorpus
 
 
@@ -128,6 +129,7 @@ def preprocess_reviews(
     removed last, on the already reduced rows.
     """
     rows = drop_invalid_reviews(reviews, "asin", "text") if validate else reviews
+    rows = spread_partitions(rows, keep[0])
     cleaned = clean_reviews(rows, text, keep, min_chars, max_chars)
     return dedupe_records(cleaned, keep[0]) if dedupe else cleaned
 
@@ -138,9 +140,10 @@ def tfidf_by_book(
     text: str = "text",
     review_key: str = "review_id",
     book_key: str = "asin",
+    cache: bool = True,
 ) -> TfidfCorpus:
     """Sentence TF-IDF over reviews with unique ``review_key``; see ``.by_book()``."""
-    return TfidfCorpus(reviews, stop_words, text, review_key, book_key)
+    return TfidfCorpus(reviews, stop_words, text, review_key, book_key, cache=cache)
 
 
 @dataclass

@@ -86,12 +86,12 @@ def cleaned_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_corpus(spark: SparkSession, folder: str) -> TfidfCorpus:
     """Sentence TF-IDF over the cleaned book_reviews."""
-    return TfidfCorpus(cleaned_reviews(spark, folder), stop_words(spark, folder))
+    return TfidfCorpus(cleaned_reviews(spark, folder), stop_words(spark, folder), cache=True)
 
 
 def prepared_corpus(spark: SparkSession, folder: str) -> TfidfCorpus:
     """Sentence TF-IDF over prepared_reviews (job 3's input)."""
-    return TfidfCorpus(prepared_reviews(spark, folder), stop_words(spark, folder))
+    return TfidfCorpus(prepared_reviews(spark, folder), stop_words(spark, folder), cache=True)
 
 
 def book_sample(spark: SparkSession, folder: str, target: int = TARGET) -> jobs.BookSample:
@@ -254,7 +254,7 @@ def flatten_book_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_sentence_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    corpus = TfidfCorpus(docs, stop_words(spark, folder), "text", "doc_id", None)
+    corpus = TfidfCorpus(docs, stop_words(spark, folder), "text", "doc_id", None, cache=True)
     return corpus.scores.select("doc_id", "sentence_pos", "term", "tfidf")
 
 
