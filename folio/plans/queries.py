@@ -19,6 +19,7 @@ from folio.operators.reviews import (
     dedupe_records,
     drop_invalid_reviews,
     filter_by_length as filter_by_length_op,
+    invalid_reason,
     normalize_reviews as normalize_reviews_op,
 )
 from folio.operators.sampling import (
@@ -371,3 +372,18 @@ def approx_hot_books(spark: SparkSession, folder: str) -> DataFrame:
     total = valid.agg(F.count(F.lit(1))).scalar()
     return approx.hot_groups(group_sizes(valid), total, 0.01)
 
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def quarantined_review_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the raw JSON Lines files that are not one well-formed JSON object."""
+    return parse_json_lines(jsonl_lines(spark, folder)).quarantine
+
+
+def invalid_review_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct invalid reviews per reason: 'missing asin', 'missing text' or 'blank text'."""
+    rows = book_reviews(spark, folder).select("review_id", invalid_reason().alias("reason"))
+    distinct = rows.where(F.col("reason").isNotNull()).dropDuplicates(["review_id"])
+    return distinct.groupBy("reason").agg(F.count(F.lit(1)).alias("n_reviews"))
