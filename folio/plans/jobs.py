@@ -62,10 +62,14 @@ def valid_review_keys(
     """One narrow row per valid review: ids, book key and helpful_up.
 
     Only these few columns are shuffled to remove re-delivered copies, not
-    the review texts.
+    the review texts. Copies of a record are identical, so a ``distinct`` on
+    the narrow columns keeps one per id; it is a hash aggregate with a
+    map-side step, and, unlike a de-duplication by key alone, every branch
+    that reads it (book sizes, the cap) shares one plan, so Spark reuses its
+    shuffle.
     """
     narrow = drop_invalid_reviews(reviews, key, text).select(*id_cols, key, helpful_votes(votes).alias("helpful_up"))
-    return narrow.dropDuplicates(list(id_cols)) if dedupe else narrow
+    return narrow.distinct() if dedupe else narrow
 
 
 def sample_books(
