@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.tfidf import with_term_frequency
-from folio.operators.partitioning import spread_partitions
 from folio.operators.text import remove_stop_words, split_sentences, tokenize
 
 VECTOR_TYPE = "array<struct<term:string,tfidf:double>>"
@@ -149,7 +148,6 @@ class TfidfCorpus:
         self.group_key = group_key
         self.keys = (doc_key, "sentence_pos")
         keep = (doc_key,) if group_key is None else (doc_key, group_key)
-        docs = spread_partitions(docs, doc_key)
         self.features = sentence_features(docs, stop_words, text, keep, doc_key, min_chars, min_len)
         if cache:
             self.features = self.features.persist(StorageLevel.MEMORY_AND_DISK)

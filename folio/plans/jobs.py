@@ -34,7 +34,6 @@ from folio.operators.sampling import (
     rank_within_groups,
     select_groups_to_budget,
 )
-from folio.operators.partitioning import spread_partitions
 from folio.operators.tfidf import TfidfCorpus
 
 
@@ -133,7 +132,6 @@ def preprocess_reviews(
     removed last, on the already reduced rows.
     """
     rows = drop_invalid_reviews(reviews, "asin", "text") if validate else reviews
-    rows = spread_partitions(rows, keep[0])
     cleaned = clean_reviews(rows, text, keep, min_chars, max_chars)
     return dedupe_records(cleaned, keep[0]) if dedupe else cleaned
 

@@ -34,6 +34,7 @@ from folio.operators.text import remove_stop_words as remove_stop_words_op
 from folio.operators.text import split_sentences as split_sentences_op
 from folio.operators.text import tokenize
 from folio.operators.tfidf import TfidfCorpus, flatten_book_vectors as flatten_op
+from folio.operators.partitioning import spread_partitions
 from folio.plans import jobs
 from folio.session import new_run_dir
 from folio.sources.jsonl import parse_json_lines
@@ -76,13 +77,14 @@ def stop_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepared_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """prepared_reviews with a stable review_id per row."""
-    return assign_review_ids(read_table(spark, folder, "prepared_reviews", PREPARED_REVIEW_SCHEMA))
+    """prepared_reviews with a stable review_id per row, spread over the cores."""
+    scan = read_table(spark, folder, "prepared_reviews", PREPARED_REVIEW_SCHEMA)
+    return spread_partitions(assign_review_ids(scan), "review_id", scan=scan)
 
 
 def cleaned_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Job 2 over book_reviews: valid, cleaned, length-filtered, one row per review_id."""
-    return jobs.preprocess_reviews(book_reviews(spark, folder))
+    return jobs.preprocess_reviews(spread_partitions(book_reviews(spark, folder), "review_id"))
 
 
 def review_corpus(spark: SparkSession, folder: str) -> TfidfCorpus:
@@ -254,7 +256,7 @@ def flatten_book_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_sentence_tfidf(spark: SparkSession, folder: str) -> DataFrame:
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = spread_partitions(read_table(spark, folder, "documents").select("doc_id", "text"), "doc_id")
     corpus = TfidfCorpus(docs, stop_words(spark, folder), "text", "doc_id", None, cache=True)
     return corpus.scores.select("doc_id", "sentence_pos", "term", "tfidf")
 

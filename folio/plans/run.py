@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from folio.operators import reports
+from folio.operators.partitioning import spread_partitions
 from folio.plans import jobs
 from folio.plans.queries import SAMPLE_COLUMNS
 from folio.sources.jsonl import ingest_counts, parse_json_lines, read_json_lines_files
@@ -88,7 +89,7 @@ def run_preprocess_reviews(
     """Job 2: clean sampled reviews and keep texts of 50 to 2000 code points."""
     reader = spark.read.schema(SAMPLED_SCHEMA)
     sampled = reader.json(input_path) if input_format == "json" else reader.parquet(input_path)
-    cleaned = jobs.preprocess_reviews(sampled, "reviewText")
+    cleaned = jobs.preprocess_reviews(spread_partitions(sampled, "review_id"), "reviewText")
     figures = {
         **_report("text length", reports.text_length_stats(cleaned)),
         **_report("reviews per book", reports.reviews_per_book_stats(cleaned)),
@@ -113,6 +114,7 @@ def run_tfidf_by_book(
     """
     reader = spark.read.schema(CLEANED_SCHEMA)
     reviews = reader.json(input_path) if input_format == "json" else reader.parquet(input_path)
+    reviews = spread_partitions(reviews, "review_id")
     words = load_stop_words(spark, stop_words_path)
     corpus = jobs.tfidf_by_book(reviews, words)
     books = corpus.by_book()
