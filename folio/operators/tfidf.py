@@ -104,6 +104,43 @@ def nest_by_review(attached: DataFrame, review_key: str = "review_id", group_key
     )
 
 
+def nest_scores_by_review(
+    scores: DataFrame,
+    features: DataFrame,
+    keys: tuple[str, ...] = ("review_id", "sentence_pos"),
+    group_key: str = "asin",
+) -> DataFrame:
+    """The result of :func:`nest_by_review` built straight from the scores, with one shuffle less.
+
+    Scores and sentence texts are each grouped by (review, book), so both
+    sides come out partitioned alike and their join needs no further
+    shuffle; each review's sentences are then assembled inside its row. This
+    replaces the join of every sentence vector to its text and the regrouping
+    of the joined rows by review, which moves all the vectors a second time.
+    The work inside a row grows with sentences times terms of one review.
+    """
+    review_key, pos = keys
+    entries = scores.groupBy(review_key, group_key).agg(
+        F.array_sort(F.collect_list(F.struct(pos, "term", "tfidf"))).alias("__entries")
+    )
+    texts = features.where(F.size("tokens") > 0).groupBy(review_key, group_key).agg(
+        F.array_sort(F.collect_list(F.struct(pos, "sentence"))).alias("__texts")
+    )
+    sentences = F.transform(
+        "__texts",
+        lambda t: F.struct(
+            t["sentence"].alias("sentence"),
+            F.transform(
+                F.filter("__entries", lambda e: e[pos] == t[pos]),
+                lambda e: F.struct(e["term"].alias("term"), e["tfidf"].alias("tfidf")),
+            ).alias("tfidf_vector"),
+        ),
+    )
+    return texts.join(entries, [review_key, group_key]).select(
+        review_key, group_key, sentences.alias("sentences")
+    )
+
+
 def nest_by_book(nested: DataFrame, review_key: str = "review_id", group_key: str = "asin") -> DataFrame:
     """One row per book: its reviews' sentence arrays (by review id) and their number.
 
@@ -172,7 +209,9 @@ class TfidfCorpus:
         return attach_vectors(self.features, self.vectors(), self.keys, self.group_key)
 
     def by_review(self) -> DataFrame:
-        return nest_by_review(self.attached(), self.doc_key, self.group_key)
+        if self.group_key is None:
+            raise ValueError("nesting by review needs a group key")
+        return nest_scores_by_review(self.scores, self.features, self.keys, self.group_key)
 
     def by_book(self) -> DataFrame:
         return nest_by_book(self.by_review(), self.doc_key, self.group_key)

@@ -72,3 +72,15 @@ def test_identical_reviews_count_separately(spark):
     assert df["same"] == 2 and df["words"] == 3
     books = c.by_book().collect()
     assert books[0]["num_reviews"] == 3
+
+
+def test_nesting_from_scores_equals_nesting_of_attached(spark, data_root):
+    from folio.operators.tfidf import nest_by_review
+    from folio.plans import queries as q
+
+    corpus = q.review_corpus(spark, f"{data_root}/sf0.01")
+    fused = corpus.by_review()
+    joined = nest_by_review(corpus.attached())
+    assert fused.schema.simpleString() == joined.schema.simpleString()
+    key = lambda df: sorted((r["review_id"], r["asin"], str(r["sentences"])) for r in df.collect())
+    assert key(fused) == key(joined)
