@@ -48,15 +48,15 @@ def _project(rel, columns):
     return [tuple(r[i] for i in idx) for r in rel.fetchall()]
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
 def assert_same(spark_df, folder: str, name: str, digits: int = 6) -> None:
-    """Spark's rows equal the reference SQL's rows, as multisets."""
+    """Spark's rows equal the expected SQL's rows, as multisets."""
     columns = spark_df.columns
     ours = rows_of([tuple(r) for r in spark_df.collect()], digits)
-    theirs = rows_of(duckdb_rows(folder, reference_sql(name), columns), digits)
+    theirs = rows_of(duckdb_rows(folder, expected_sql(name), columns), digits)
     missing = theirs - ours
     extra = ours - theirs
     assert not missing and not extra, (
