@@ -59,9 +59,15 @@ def tokens_per_sentence_stats(tokenized: DataFrame, tokens: str = "tokens") -> D
     )
 
 
-def sentences_per_review_stats(attached: DataFrame, review_key: str = "review_id") -> DataFrame:
-    """avg/min/max vectorized sentences per surviving review."""
-    per_review = attached.groupBy(review_key).agg(F.count(F.lit(1)).alias("__n"))
+def sentences_per_review_stats(sentences: DataFrame, review_key: str = "review_id") -> DataFrame:
+    """avg/min/max vectorized sentences per surviving review.
+
+    ``sentences`` holds one row per vectorized sentence: the attached
+    vectors, or equally the sentences with tokens (every token is a term
+    with a document frequency, so a sentence has a vector exactly when it
+    has a token). The latter needs no scoring join.
+    """
+    per_review = sentences.groupBy(review_key).agg(F.count(F.lit(1)).alias("__n"))
     n = F.col("__n")
     return per_review.agg(
         F.avg(n).cast("double").alias("avg_sentences"),

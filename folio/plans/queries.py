@@ -335,7 +335,7 @@ def tokens_per_sentence_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentences_per_review_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sentences_per_review_stats(prepared_corpus(spark, folder).attached())
+    return reports.sentences_per_review_stats(prepared_corpus(spark, folder).tokenized)
 
 
 def preview_books(spark: SparkSession, folder: str) -> DataFrame:

@@ -121,7 +121,7 @@ def run_tfidf_by_book(
     figures = {
         **_report("corpus", reports.corpus_counts(corpus, reviews, books)),
         **_report("tokens per sentence", reports.tokens_per_sentence_stats(corpus.tokenized)),
-        **_report("sentences per review", reports.sentences_per_review_stats(corpus.attached())),
+        **_report("sentences per review", reports.sentences_per_review_stats(corpus.tokenized)),
         **_report("reviews per book", reports.vectorized_reviews_per_book_stats(books)),
     }
     _write(books, output_path, output_format, single_file)

@@ -74,3 +74,12 @@ def test_staged_and_single_plan_agree(spark, data_root):
     assert key(one.books) == key(staged)
     assert all(r["num_reviews"] <= 200 for r in one.books.collect())
     assert one.books.agg(F.max("num_reviews")).first()[0] <= 200
+
+
+def test_sentences_per_review_same_from_tokens_or_vectors(spark, data_root):
+    from folio.plans import queries as q
+
+    corpus = q.prepared_corpus(spark, f"{data_root}/sf0.01")
+    a = reports.sentences_per_review_stats(corpus.tokenized).first()
+    b = reports.sentences_per_review_stats(corpus.attached()).first()
+    assert tuple(a) == tuple(b)
