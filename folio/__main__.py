@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("input")
     p.add_argument("output")
     p.add_argument("stop_words")
+    p.add_argument("--checkpoint", action="store_true", help="write the sentence table to spark.checkpoint.dir")
 
     p = sub.add_parser("review-features", help="all three jobs in one plan")
     p.add_argument("input")
@@ -45,6 +46,7 @@ def main(argv: list[str] | None = None) -> None:
 
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
+    logging.getLogger("py4j").setLevel(logging.WARNING)
     spark = SparkSession.builder.appName(f"folio-{args.job}").getOrCreate()
     if args.job == "sample-books":
         out = run.run_sample_books(spark, args.input, args.output, args.target, args.input_format)
@@ -53,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "preprocess-reviews":
         out = run.run_preprocess_reviews(spark, args.input, args.output)
     elif args.job == "tfidf-by-book":
-        out = run.run_tfidf_by_book(spark, args.input, args.output, args.stop_words)
+        out = run.run_tfidf_by_book(spark, args.input, args.output, args.stop_words, checkpoint=args.checkpoint)
     else:
         out = run.run_review_features(spark, args.input, args.output, args.stop_words, args.target, args.stage_dir)
     print(json.dumps(out or {}, default=str))

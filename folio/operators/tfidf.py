@@ -167,7 +167,9 @@ class TfidfCorpus:
     join back to sentence texts. With ``cache=True`` it is persisted
     (memory, spilling to disk) so the splitting and tokenizing run once;
     blocks lost with an executor are recomputed from the lineage. Call
-    :meth:`unpersist` when done.
+    :meth:`unpersist` when done. With ``checkpoint=True`` it is instead
+    written to the folder named by ``spark.checkpoint.dir`` when the corpus
+    is built (one eager job), which cuts the lineage for long runs.
     """
 
     def __init__(
@@ -180,13 +182,18 @@ class TfidfCorpus:
         min_chars: int = 10,
         min_len: int = 3,
         cache: bool = False,
+        checkpoint: bool = False,
     ):
         self.doc_key = doc_key
         self.group_key = group_key
         self.keys = (doc_key, "sentence_pos")
         keep = (doc_key,) if group_key is None else (doc_key, group_key)
         self.features = sentence_features(docs, stop_words, text, keep, doc_key, min_chars, min_len)
-        if cache:
+        if checkpoint:
+            # Written once to the session's checkpoint folder: the lineage is cut, so a lost
+            # executor never forces the text to be split and tokenized again.
+            self.features = self.features.checkpoint(eager=True)
+        elif cache:
             self.features = self.features.persist(StorageLevel.MEMORY_AND_DISK)
         self.n_sentences = sentence_count(self.features)
         self.tokenized = self.features.where(F.size("tokens") > 0)

@@ -143,9 +143,10 @@ def tfidf_by_book(
     review_key: str = "review_id",
     book_key: str = "asin",
     cache: bool = True,
+    checkpoint: bool = False,
 ) -> TfidfCorpus:
     """Sentence TF-IDF over reviews with unique ``review_key``; see ``.by_book()``."""
-    return TfidfCorpus(reviews, stop_words, text, review_key, book_key, cache=cache)
+    return TfidfCorpus(reviews, stop_words, text, review_key, book_key, cache=cache, checkpoint=checkpoint)
 
 
 @dataclass

@@ -106,17 +106,20 @@ def run_tfidf_by_book(
     input_format: str = "json",
     output_format: str = "json",
     single_file: bool = True,
+    checkpoint: bool = False,
 ) -> dict:
     """Job 3: sentence TF-IDF over cleaned reviews, nested by review and book.
 
     The input must carry a unique ``review_id`` (job 2's output does); for
     Parquet input without one, use :func:`folio.operators.reviews.assign_review_ids`.
+    ``checkpoint=True`` writes the sentence table to ``spark.checkpoint.dir``
+    once instead of caching it (see :class:`folio.operators.tfidf.TfidfCorpus`).
     """
     reader = spark.read.schema(CLEANED_SCHEMA)
     reviews = reader.json(input_path) if input_format == "json" else reader.parquet(input_path)
     reviews = spread_partitions(reviews, "review_id")
     words = load_stop_words(spark, stop_words_path)
-    corpus = jobs.tfidf_by_book(reviews, words)
+    corpus = jobs.tfidf_by_book(reviews, words, checkpoint=checkpoint)
     books = corpus.by_book()
     figures = {
         **_report("corpus", reports.corpus_counts(corpus, reviews, books)),

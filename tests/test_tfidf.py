@@ -84,3 +84,11 @@ def test_nesting_from_scores_equals_nesting_of_attached(spark, data_root):
     assert fused.schema.simpleString() == joined.schema.simpleString()
     key = lambda df: sorted((r["review_id"], r["asin"], str(r["sentences"])) for r in df.collect())
     assert key(fused) == key(joined)
+
+
+def test_checkpointed_corpus_gives_same_scores(spark):
+    docs = spark.createDataFrame(CORPUS, "review_id bigint, asin string, text string")
+    plain = {(r["review_id"], r["sentence_pos"], r["term"]): r["tfidf"] for r in TfidfCorpus(docs, STOP).scores.collect()}
+    cut = TfidfCorpus(docs, STOP, checkpoint=True)
+    assert "LogicalRDD" in cut.features._jdf.queryExecution().logical().toString()
+    assert {(r["review_id"], r["sentence_pos"], r["term"]): r["tfidf"] for r in cut.scores.collect()} == plain
