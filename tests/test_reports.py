@@ -39,12 +39,15 @@ def test_no_python_in_plans(spark, data_root):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_cap_uses_group_limit(spark, data_root):
+def test_top_k_per_book_limits_before_the_shuffle(spark, data_root):
     from folio.plans import queries as q
 
-    df = q.cap_reviews_per_book(spark, f"{data_root}/sf0.001")
-    df.collect()
-    assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
+    folder = f"{data_root}/sf0.001"
+    for fn in (q.cap_reviews_per_book, q.top_terms_per_book, q.key_sentences_per_book):
+        df = fn(spark, folder)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "WindowGroupLimit" in plan and "Partial" in plan, fn.__name__
 
 
 def test_results_do_not_depend_on_partitions(spark, data_root):
