@@ -92,3 +92,32 @@ def test_checkpointed_corpus_gives_same_scores(spark):
     cut = TfidfCorpus(docs, STOP, checkpoint=True)
     assert "LogicalRDD" in cut.features._jdf.queryExecution().logical().toString()
     assert {(r["review_id"], r["sentence_pos"], r["term"]): r["tfidf"] for r in cut.scores.collect()} == plain
+
+
+def test_document_frequency_bounds(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from folio.plans import queries as q
+
+    corpus = q.review_corpus(spark, f"{data_root}/sf0.01")
+    n = corpus.features.count()
+    low, high = corpus.doc_freq.agg(F.min("df"), F.max("df")).first()
+    assert 1 <= low and high <= n
+
+
+def test_building_plans_runs_no_job(spark, data_root):
+    from folio.plans import jobs
+    from folio.plans import queries as q
+
+    sc = spark.sparkContext
+    sc.setJobGroup("plan-building", "building plans only")
+    try:
+        raw = q.book_reviews(spark, f"{data_root}/sf0.01")
+        sample = jobs.sample_books(raw, target=500)
+        cleaned = jobs.preprocess_reviews(sample.sample, "reviewText", validate=False, dedupe=False)
+        corpus = TfidfCorpus(cleaned, STOP)
+        corpus.by_book()
+        sample.funnel
+        assert list(sc.statusTracker().getJobIdsForGroup("plan-building")) == []
+    finally:
+        sc.setJobGroup(None, None)
