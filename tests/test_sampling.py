@@ -116,3 +116,26 @@ def test_eligible_counts(spark):
     sizes = spark.createDataFrame([("a", 9), ("b", 10), ("c", 500)], "asin string, n_reviews bigint")
     got = {r["asin"]: (r["valid_reviews"], r["capped_reviews"]) for r in eligible_groups(sizes).collect()}
     assert got == {"b": (10, 10), "c": (500, 200)}
+
+
+def test_jsonl_sample_keeps_each_books_top_lines(spark, data_root):
+    from collections import defaultdict
+
+    from folio.plans import queries as q
+
+    folder = f"{data_root}/sf0.01"
+    records = q.ingest_review_jsonl(spark, folder).collect()
+    valid = defaultdict(list)
+    for r in records:
+        if r["asin"] is not None and r["text"] is not None and r["text"].strip(" "):
+            votes = r["helpful_vote"] if r["helpful_vote"] is not None and -(2**31) <= r["helpful_vote"] < 2**31 else 0
+            valid[r["asin"]].append((-votes, r["file_name"], r["line_no"]))
+    sample = q.sample_books_from_jsonl(spark, folder).collect()
+    taken = defaultdict(set)
+    for r in sample:
+        taken[r["asin"]].add((r["file_name"], r["line_no"]))
+    assert taken
+    for asin, kept in taken.items():
+        assert len(valid[asin]) >= 10
+        expected = {(f, n) for _, f, n in sorted(valid[asin])[:200]}
+        assert kept == expected, asin
