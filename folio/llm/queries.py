@@ -10,10 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.llm.char_ngrams import held_out
+from folio.llm.decontamination import find_contamination
 from folio.llm.language_id import fit_languages, identify_language
+from folio.llm.packing import cut_pieces, pack_pieces
+from folio.llm.simple8b import read_token_files, write_token_files
+from folio.llm.token_ids import tokenizer_path, with_token_ids
 from folio.llm.toxicity import fit_toxicity, score_toxicity
+from folio.session import new_run_dir
 from folio.sources.tables import read_table
 
+# Ids that mark a document's end in packed sequences and in token-id files.
+PACKED_END, STORED_END = 1, 2
+SEQUENCE_LENGTH = 4096
+
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
@@ -29,3 +38,27 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where(~held_out("doc_id", 4))
     found = score_toxicity(docs.select("doc_id", "text", held_out("doc_id", 4).alias("held_out")), fit_toxicity(docs, labels))
     return found.select("doc_id", "held_out", "score", "predicted")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces packed into sequences of at most 4096 token ids."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    pieces = cut_pieces(with_token_ids(docs, tokenizer_path(), PACKED_END), SEQUENCE_LENGTH)
+    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(digests, SEQUENCE_LENGTH, ["doc_id", "piece"])
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to files in id order and digest what the files give back."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    path = new_run_dir(spark, "token-ids")
+    write_token_files(with_token_ids(ordered, tokenizer_path(), STORED_END), path)
+    return read_token_files(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that each document contains."""
+    return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -31,6 +31,7 @@ MARKER = "\n#8B-END\n"[:8]
 # By selector: how many ids a word holds and the width of each in bits.
 HELD = np.array([1, 240, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTH = np.array([64, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
+_BIT_LENGTH = np.frexp(np.arange(1 << 17, dtype=float))[1].astype(np.uint8)
 # Ids in a section before the next document starts another one.
 SECTION_IDS = 1 << 20
 
@@ -45,15 +46,17 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     wide[:full, :BLOCK] = ids[: full * BLOCK].reshape(full, BLOCK)
     if full < blocks:
         wide[full, : len(ids) - full * BLOCK] = ids[full * BLOCK :]
-    size = wide.shape[1]
-    places = np.arange(size, dtype=np.int16)
-    choice = np.zeros((blocks, BLOCK), np.uint8)
-    for selector in range(15, 0, -1):  # later ones hold more ids and win
-        big = wide >> np.uint64(WIDTH[selector]) > 0
-        if big.all(axis=None):
-            continue
-        ahead = np.minimum.accumulate(np.where(big, places, np.int16(size))[:, ::-1], axis=1)[:, ::-1]
-        choice[ahead[:, :BLOCK] - places[:BLOCK] >= HELD[selector]] = selector
+    bits = _BIT_LENGTH[wide] if ids.max(initial=0) < len(_BIT_LENGTH) else np.frexp(wide.astype(float))[1].astype(np.uint8)
+    # Widen a window over the ids step by step; a word holds the most ids whose widest one still fits.
+    choice, widest, seen = np.zeros((blocks, BLOCK), np.uint8), bits[:, :BLOCK].copy(), 1
+    for selector in range(15, 0, -1):
+        while seen < HELD[selector]:
+            np.maximum(widest, bits[:, seen : seen + BLOCK], out=widest)
+            seen += 1
+        fits = widest <= WIDTH[selector]
+        if not fits.any():
+            break
+        choice[fits] = selector
     at, active, rows, starts = np.zeros(blocks, np.int64), np.arange(blocks), [], []
     lengths = np.full(blocks, BLOCK)
     if full < blocks:

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import json
 import os
+import string
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -22,6 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Words remembered by one Python worker, and the longest word kept: long words rarely come again.
 REMEMBERED_WORDS, REMEMBERED_LENGTH = 400_000, 24
 
+# The first character after the Latin letters.
+LATIN_END = 0x250
+
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
@@ -56,12 +61,29 @@ def _splits_at_space(settings: dict) -> bool:
 class _WordIds(dict):
     """Ids of words as bytes, encoded when first asked for."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, tokenizer, encode: Callable[[str], bytes]):
         super().__init__({"": b""})
         self.encode = encode
+        self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self.split, self.model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        # How the model gets each letter of Latin scripts, in which a word of letters stays one piece.
+        alone = {c: self.split(self.normalize(chr(c))) for c in range(LATIN_END) if chr(c).isalpha()}
+        self.letters = {c: pieces[0][0] for c, pieces in alone.items() if len(pieces) == 1}
+        self.odd = "".join(chr(c) for c in alone if c not in self.letters)
+
+    def ids(self, word: str) -> bytes:
+        """The tokenizer's own steps, called one by one: that skips the offsets that a full encoding keeps."""
+        if not word.isalpha():
+            stem = word.rstrip(string.punctuation)
+            if stem and stem != word and stem[-1].isalpha():
+                return self[stem] + self[word[len(stem) :]]
+            return self.encode(word)
+        if max(word) >= chr(LATIN_END) or any(c in word for c in self.odd):
+            return self.encode(word)
+        return array("I", [token.id for token in self.model(word.translate(self.letters))]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
+        ids = self.ids(word)
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
@@ -83,7 +105,7 @@ def encoder(path: str) -> Callable[[str], bytes]:
     with open(path, encoding="utf-8") as file:
         if not _splits_at_space(json.load(file)):
             return whole
-    words = _WordIds(whole)
+    words = _WordIds(tokenizer, whole)
     return lambda text: b"".join(map(words.__getitem__, text.replace("\n", " ").split(" ")))
 
 

@@ -59,7 +59,9 @@ def _fit(texts: list[str], toxic: np.ndarray, rounds: int, penalty: float) -> tu
     yes = np.bincount(flat[: counts[toxic == 1].sum()], minlength=size) + 1
     both = np.bincount(flat, minlength=size) + 2
     ratio = np.log(yes / (toxic.sum() + 2)) - np.log((both - yes) / (len(toxic) - toxic.sum() + 2))
-    ratio[both < 5] = 0  # held by fewer than three texts
+    # Keep what toxic texts hold far more or less often than chance: five standard deviations.
+    expected = both * toxic.mean()
+    ratio[(both < 5) | (np.abs(yes - expected) < 5 * np.sqrt(expected))] = 0
     useful = np.abs(ratio[flat]) > 0.7
     flat, owner = flat[useful], owner[useful]
     names, flat = np.unique(flat, return_inverse=True)
@@ -87,7 +89,7 @@ def fit_toxicity(
     label: str = "toxic",
     rows_per_label: int = 3000,
     rounds: int = 150,
-    penalty: float = 1e-5,
+    penalty: float = 1e-4,
 ) -> ToxicityModel:
     """Learn from at most ``rows_per_label`` toxic and as many other labelled documents.
 
