@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from folio.llm.char_ngrams import held_out
 from folio.llm.decontamination import find_contamination
 from folio.llm.language_id import fit_languages, identify_language
+from folio.llm.near_duplicates import near_duplicates
 from folio.llm.packing import cut_pieces, pack_pieces
 from folio.llm.simple8b import read_token_files, write_token_files
 from folio.llm.token_ids import tokenizer_path, with_token_ids
@@ -62,3 +63,8 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that each document contains."""
     return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near-duplicates by word shingles."""
+    return near_duplicates(read_table(spark, folder, "documents"))
