@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from folio.llm.components import connected_components
 from folio.llm.storage import stored
-from folio.llm.wordhash import shingle_sets, words
+from folio.llm.wordhash import mix, shingle_sets, words
 
 # Documents in a band; a tile holds two bands.
 BAND = 2000
@@ -50,24 +50,26 @@ def shared_shingles(docs: DataFrame, key: str, text: str, size: int, least: int)
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def _messages(values: np.ndarray, owners: np.ndarray, by_owner: bool = False) -> pa.RecordBatch:
+        """One row per receiving task, with all that it gets from here: hashes and the documents that hold them."""
+        part = (mix(owners.view(np.uint64)) if by_owner else values) % np.uint64(parts)
+        order = np.argsort(part.astype(np.int32), kind="stable")
+        values, owners = values[order], owners[order]
+        edges = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+        filled = np.flatnonzero(np.diff(edges))
+        return pa.RecordBatch.from_pydict(
+            {
+                "part": pa.array(filled, pa.int32()),
+                "hashes": pa.array([values[edges[p] : edges[p + 1]].tobytes() for p in filled], pa.binary()),
+                "owners": pa.array([_runs(owners[edges[p] : edges[p + 1]]) for p in filled], pa.binary()),
+            }
+        )
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, hashes, counts, held = [], [], [], 0
 
         def send():
-            values, owners = np.concatenate(hashes), np.repeat(np.concatenate(ids), np.concatenate(counts))
-            part = (values % np.uint64(parts)).astype(np.int32)
-            order = np.argsort(part, kind="stable")
-            values, owners = values[order], owners[order]
-            edges = np.searchsorted(part[order], np.arange(parts + 1))
-            filled = np.flatnonzero(np.diff(edges))
-            # Owners ascend within a part: the difference to the one before compresses well.
-            return pa.RecordBatch.from_pydict(
-                {
-                    "part": pa.array(filled, pa.int32()),
-                    "hashes": pa.array([values[edges[p] : edges[p + 1]].tobytes() for p in filled], pa.binary()),
-                    "owners": pa.array([_runs(owners[edges[p] : edges[p + 1]]) for p in filled], pa.binary()),
-                }
-            )
+            return _messages(np.concatenate(hashes), np.repeat(np.concatenate(ids), np.concatenate(counts)))
 
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
@@ -97,16 +99,22 @@ def shared_shingles(docs: DataFrame, key: str, text: str, size: int, least: int)
         values = values[order]
         same = values[1:] == values[:-1]
         found = np.append(False, same) | np.append(same, False)
-        values, owner = values[found], np.concatenate(owners)[order[found]]
-        order = np.argsort(owner, kind="stable")
+        yield _messages(values[found], np.concatenate(owners)[order[found]], by_owner=True)
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for batch in batches:
+            for h, o in zip(batch.column(1), batch.column(2)):
+                hashes.append(np.frombuffer(h.as_buffer(), np.uint64))
+                owners.append(_unruns(o.as_py()))
+        values, owner = np.concatenate(hashes), np.concatenate(owners)
+        order = np.lexsort((values, owner))
         values, owner = values[order], owner[order]
-        first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else np.empty(0, int)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "id": pa.array(owner[first], pa.int64()),
-                "shared": pa.array([v.tobytes() for v in np.split(values, first[1:])] if len(first) else [], pa.binary()),
-            }
-        )
+        first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))[: len(owner)]
+        for k in range(0, len(first), 1000):
+            ends = np.append(first[k + 1 : k + 1001], len(values))[: len(first[k : k + 1000])]
+            shared = [values[a:b].tobytes() for a, b in zip(first[k : k + 1000], ends)]
+            yield pa.RecordBatch.from_pydict({"id": owner[first[k : k + 1000]], "shared": pa.array(shared, pa.binary())})
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,19 +125,18 @@ def shared_shingles(docs: DataFrame, key: str, text: str, size: int, least: int)
 
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     counted = stored(rows.mapInArrow(sizes, "id long, n_shingles long"), "shingle-counts")
-    dealt = rows.mapInArrow(deal, "part int, hashes binary, owners binary").repartitionById(parts, "part")
-    found = dealt.mapInArrow(repeated, "id long, shared binary").groupBy("id").agg(
-        F.collect_list("shared").alias("parts"), F.sum(F.length("shared") / 8).cast("long").alias("n_shared")
-    )
-    likely = found.join(counted, "id").where(F.col("n_shared") * 100 >= F.col("n_shingles") * least)
-    return counted, likely.select("id", "n_shingles", "parts")
+    message = "part int, hashes binary, owners binary"
+    dealt = rows.mapInArrow(deal, message).repartitionById(parts, "part").mapInArrow(repeated, message)
+    found = dealt.repartitionById(parts, "part").mapInArrow(gathered, "id long, shared binary")
+    likely = found.join(counted, "id").where(F.length("shared") * 100 >= F.col("n_shingles") * least * 8)
+    return counted, likely.select("id", "n_shingles", "shared")
 
 
-def _runs(ascending: np.ndarray) -> bytes:
+def _runs(values: np.ndarray) -> bytes:
     """Values and run lengths of an array with many equal neighbours."""
-    first = np.flatnonzero(np.append(True, ascending[1:] != ascending[:-1]))
-    lengths = np.diff(np.append(first, len(ascending)))
-    return np.array([len(first)], "<i8").tobytes() + ascending[first].astype("<i8").tobytes() + lengths.astype("<u4").tobytes()
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    lengths = np.diff(np.append(first, len(values)))
+    return np.array([len(first)], "<i8").tobytes() + values[first].astype("<i8").tobytes() + lengths.astype("<u4").tobytes()
 
 
 def _unruns(data: bytes) -> np.ndarray:
@@ -182,22 +189,22 @@ def near_duplicates(
     """
     counted, likely = shared_shingles(docs, key, text, size, least)
 
-    def sort_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = batch.column(1).to_numpy()
-            sets = [np.sort(np.frombuffer(b"".join(p), np.uint64)) for p in batch.column(2).to_pylist()]
+            sets = [np.frombuffer(s, np.uint64) for s in batch.column(2).to_pylist()]
             # Among its first shingles, as many as it can lack and one more, a set meets every set it links to.
             ahead = [s[: len(s) - _needed(int(n), least) + 1].view(np.int64) for s, n in zip(sets, counts)]
             yield pa.RecordBatch.from_pydict(
                 {
                     "id": batch.column(0),
                     "n_shingles": batch.column(1),
-                    "shared": pa.array([s.tobytes() for s in sets], pa.binary()),
+                    "shared": batch.column(2),
                     "ahead": pa.array([a.tolist() for a in ahead], pa.list_(pa.int64())),
                 }
             )
 
-    sets = stored(likely.mapInArrow(sort_sets, "id long, n_shingles long, shared binary, ahead array<long>"), "shared-shingles")
+    sets = stored(likely.mapInArrow(first_shingles, "id long, n_shingles long, shared binary, ahead array<long>"), "shared-shingles")
     # Two rows have equal sets when all their shingles are shared and the same.
     alike = F.when(F.length("shared") == 8 * F.col("n_shingles"), F.sha2("shared", 256)).otherwise(F.col("id").cast("string"))
     equal = stored(sets.select("id", alike.alias("alike")), "equal-sets")

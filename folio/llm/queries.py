@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.llm.char_ngrams import held_out
+from folio.llm.chat import format_conversations
 from folio.llm.decontamination import find_contamination
 from folio.llm.language_id import fit_languages, identify_language
 from folio.llm.near_duplicates import near_duplicates
 from folio.llm.packing import cut_pieces, pack_pieces
 from folio.llm.simple8b import read_token_files, write_token_files
-from folio.llm.token_ids import tokenizer_path, with_token_ids
+from folio.llm.storage import stored
+from folio.llm.token_ids import id_encoder, tokenizer_path, with_token_ids
 from folio.llm.toxicity import fit_toxicity, score_toxicity
+from folio.llm.warc import plan_records, read_records, reassemble, write_archives
 from folio.session import new_run_dir
 from folio.sources.tables import read_table
 
@@ -54,7 +57,7 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     path = new_run_dir(spark, "token-ids")
-    write_token_files(with_token_ids(ordered, tokenizer_path(), STORED_END), path)
+    write_token_files(ordered, path, id_encoder(spark, tokenizer_path(), STORED_END))
     return read_token_files(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
@@ -68,3 +71,30 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near-duplicates by word shingles."""
     return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every chat turn with its repaired role and rendered text."""
+    return format_conversations(read_table(spark, folder, "conversations"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives, read them back and digest each payload.
+
+    A revisit has no payload of its own; its size is that of the payload it refers to.
+    """
+    path = new_run_dir(spark, "archives")
+    write_archives(plan_records(read_table(spark, folder, "pages")), path)
+    page = F.split("record_id", ":")[2].cast("long")
+    found = reassemble(read_records(spark, path)).select(
+        page.alias("page_id"),
+        F.length("payload").cast("long").alias("own_bytes"),
+        F.coalesce(F.sha1("payload"), "digest").alias("payload_digest"),
+        F.col("kind").alias("record_type"),
+        F.split("refers_to", ":")[2].cast("long").alias("refers_to"),
+    )
+    found = stored(found, "archived-pages")
+    sizes = found.where("own_bytes is not null").select(F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("there"))
+    return found.join(sizes, "refers_to", "left").select(
+        "page_id", F.coalesce("own_bytes", "there").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
+    )

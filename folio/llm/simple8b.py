@@ -18,7 +18,7 @@ for ids of more than 60 bits.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -124,20 +124,24 @@ def _section(docs: list[int], ids: list[bytes]) -> bytes:
     )
 
 
-def write_token_files(tokens: DataFrame, path: str, key: str = "doc_id", ids: str = "ids") -> None:
-    """Write binary column ``ids`` (little-endian unsigned 32-bit ids) as token-id files under ``path``.
+def write_token_files(
+    docs: DataFrame, path: str, to_ids: Callable[[], Callable[[str | None], bytes]], key: str = "doc_id", text: str = "text"
+) -> None:
+    """Write every document's token ids as files under ``path``.
 
-    Documents are written in the row order of ``tokens``; sort it first for
-    a global order. ``key`` must be a non-null integer. An empty input writes
-    no section.
+    Each task calls ``to_ids`` once for its function from a text to its ids
+    (little-endian, 32 bits). Documents are written in the row order of
+    ``docs``; sort it first for a global order. ``key`` must be a non-null
+    integer. An empty input writes no section.
     """
 
     def sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = to_ids()
         docs, parts, size = [], [], 0
         for batch in batches:
-            for doc, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for doc, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 docs.append(doc)
-                parts.append(part or b"")
+                parts.append(encode(value.as_py()))
                 size += len(parts[-1]) // 4
                 if size >= SECTION_IDS:
                     yield pa.RecordBatch.from_pydict({"value": [_section(docs, parts)]})
@@ -146,7 +150,7 @@ def write_token_files(tokens: DataFrame, path: str, key: str = "doc_id", ids: st
             yield pa.RecordBatch.from_pydict({"value": [_section(docs, parts)]})
 
     # The text writer puts the bytes of a string into the file as they are, with Spark's commit protocol.
-    packed = tokens.select(F.col(key).cast("long"), ids).mapInArrow(sections, "value binary")
+    packed = docs.select(F.col(key).cast("long"), text).mapInArrow(sections, "value binary")
     packed.select(F.col("value").cast("string")).write.option("lineSep", MARKER).text(path)
 
 

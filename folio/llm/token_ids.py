@@ -22,7 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 # Words remembered by one Python worker, and the longest word kept: long words rarely come again.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 400_000, 24
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 300_000, 24
 
 # The first character after the Latin letters.
 LATIN_END = 0x250
@@ -109,6 +109,18 @@ def encoder(path: str) -> Callable[[str], bytes]:
     return lambda text: b"".join(map(words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+def id_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[], Callable[[str | None], bytes]]:
+    """What tasks call for their own function from a text to its ids and ``end_id``; null counts as empty."""
+    name = ship(spark, path)
+    end = np.array([end_id], "<u4").tobytes()
+
+    def start() -> Callable[[str | None], bytes]:
+        ids = encoder(SparkFiles.get(name))
+        return lambda text: ids(text) + end if text else end
+
+    return start
+
+
 def with_token_ids(
     docs: DataFrame, path: str, end_id: int, text: str = "text", output: str = "ids"
 ) -> DataFrame:
@@ -117,18 +129,18 @@ def with_token_ids(
     Null text counts as empty, so its ids are the end id alone. All other
     columns stay; a column already named ``output`` is replaced.
     """
-    name = ship(docs.sparkSession, path)
+    start = id_encoder(docs.sparkSession, path, end_id)
     kept = [f for f in docs.schema.fields if f.name not in (text, output)]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), f"`{output}` binary"])
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = encoder(SparkFiles.get(name))
-        for batch in batches:
-            texts = batch.column(text).to_pylist()
-            out = pa.array([ids(t) + end if t else end for t in texts], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(f.name) for f in kept), out], [*(f.name for f in kept), output]
-            )
+        ids = start()
+        for whole in batches:
+            for first in range(0, whole.num_rows, 1000):
+                batch = whole.slice(first, 1000)
+                out = pa.array([ids(t.as_py()) for t in batch.column(text)], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(f.name) for f in kept), out], [*(f.name for f in kept), output]
+                )
 
     return docs.mapInArrow(encode, schema)
