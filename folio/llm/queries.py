@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from folio.llm.char_ngrams import held_out
 from folio.llm.chat import format_conversations
 from folio.llm.decontamination import find_contamination
+from folio.llm.katz import score_texts, train_katz
 from folio.llm.language_id import fit_languages, identify_language
 from folio.llm.near_duplicates import near_duplicates
 from folio.llm.packing import cut_pieces, pack_pieces
+from folio.llm.search import build_index, characteristic_words, search
 from folio.llm.simple8b import read_token_files, write_token_files
 from folio.llm.storage import stored
 from folio.llm.token_ids import id_encoder, tokenizer_path, with_token_ids
@@ -98,3 +100,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return found.join(sizes, "refers_to", "left").select(
         "page_id", F.coalesce("own_bytes", "there").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
     )
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a model of six sevenths of the documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scores = score_texts(docs, train_katz(docs.where(~held_out("doc_id", 7))))
+    return scores.select(
+        "doc_id", held_out("doc_id", 7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match the most telling words of every twentieth document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    index = build_index(docs)
+    return search(index, characteristic_words(docs.where("doc_id % 20 = 0"), index))

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folio.llm.storage import stored
+
 RECORD_END = "\r\n\r\n"
 # Smaller payloads are stored again rather than referred to.
 LEAST_SHARED = 1000
@@ -41,7 +43,8 @@ def plan_records(pages: DataFrame, key: str = "page_id", url: str = "url", html:
     long = rows.where(F.octet_length("html") >= LEAST_SHARED)
     kept = long.groupBy("digest").agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
     other = long.select("page_id", "digest").join(kept, "digest").where("page_id < kept")
-    return rows.join(other.select("page_id", F.col("kept").alias("refers_to")), "page_id", "left")
+    # Written first, so that Spark knows its size and moves the pages only if there are many copies.
+    return rows.join(stored(other.select("page_id", F.col("kept").alias("refers_to")), "copies"), "page_id", "left")
 
 
 def _record_id(page: Column, segment: Column | int) -> Column:
