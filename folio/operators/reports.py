@@ -76,10 +76,11 @@ def sentences_per_review_stats(sentences: DataFrame, review_key: str = "review_i
     )
 
 
-def corpus_counts(corpus, reviews: DataFrame, books: DataFrame) -> DataFrame:
+def corpus_counts(corpus, reviews: DataFrame) -> DataFrame:
     """Corpus size at each stage of TF-IDF, from input reviews to output books.
 
-    ``corpus`` is a :class:`folio.operators.tfidf.TfidfCorpus`.
+    ``corpus`` is a :class:`folio.operators.tfidf.TfidfCorpus`. A sentence has
+    a vector exactly when it has a token, so nothing is scored here.
     """
     sentence_figures = corpus.features.agg(
         F.count(F.lit(1)).cast("bigint").alias("sentences"),
@@ -90,8 +91,8 @@ def corpus_counts(corpus, reviews: DataFrame, books: DataFrame) -> DataFrame:
         "sentences",
         "tokenized_sentences",
         _count(corpus.doc_freq).alias("vocabulary"),
-        _count(corpus.vectors()).alias("vectorized_sentences"),
-        _count(books).alias("output_books"),
+        F.col("tokenized_sentences").alias("vectorized_sentences"),
+        _count(corpus.tokenized_books()).alias("output_books"),
     )
 
 

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.text import clean_text, code_point_length, with_computed
+from folio.session import new_run_dir
 
 
 def dedupe_records(df: DataFrame, key: str = "review_id") -> DataFrame:
     """Keep one row per ``key``; re-delivered copies of a record are identical.
 
-    Spark plans this as a hash aggregate with a map-side partial step, so a
+    Spark plans this as a sort aggregate with a map-side partial step, so a
     key delivered many times is collapsed before the shuffle.
     """
     return df.dropDuplicates([key])
@@ -130,6 +131,25 @@ def assign_review_ids(df: DataFrame, id_col: str = "review_id") -> DataFrame:
     )
 
 
+def with_review_ids(df: DataFrame, id_col: str = "review_id") -> DataFrame:
+    """``df`` with a unique id in every row, for input of any format that may come without ids.
+
+    Ids that are all there stay. If none is there, every row gets a new one,
+    identical rows included, and the result is written once to the shared
+    folder so that later steps all see the same ids. Ids on only some rows
+    raise an error: de-duplication would merge the others.
+    """
+    if id_col in df.columns:
+        rows, ids = df.agg(F.count("*"), F.count(id_col)).first()
+        if rows == ids:
+            return df
+        if ids:
+            raise ValueError(f"{rows - ids} of {rows} reviews have no {id_col}")
+    path = new_run_dir(df.sparkSession, "review-ids")
+    df.withColumn(id_col, F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _file_order():
     from pyspark.sql import Window
 

@@ -204,6 +204,14 @@ class TfidfCorpus:
         self.tf = term_frequency(self.tokenized, carry)
         self.scores = tfidf_scores(self.tf, self.idf, carry)
 
+    def tokenized_books(self) -> DataFrame:
+        """One row per book of the nested output with its number of reviews, without any scores.
+
+        Every token is a term with a score, so a sentence is in the output exactly when it has a token.
+        """
+        reviews = self.tokenized.select(self.group_key, self.doc_key).distinct()
+        return reviews.groupBy(self.group_key).agg(F.count("*").cast("bigint").alias("num_reviews"))
+
     def unpersist(self) -> None:
         self.features.unpersist()
 

@@ -285,7 +285,8 @@ def filter_min_book_size(spark: SparkSession, folder: str) -> DataFrame:
 def cap_reviews_per_book(spark: SparkSession, folder: str) -> DataFrame:
     valid = _valid_keys(spark, folder)
     eligible = eligible_groups(group_sizes(valid), "asin", "n_reviews", MIN_ROWS, MAX_ROWS)
-    capped = cap_per_group(filter_min_group_size(valid, eligible), max_rows=MAX_ROWS)
+    # Capped first, so that a very large book sends only its best reviews of each partition to the join.
+    capped = filter_min_group_size(cap_per_group(valid, max_rows=MAX_ROWS), eligible)
     return capped.select("review_id", "asin", "helpful_up", F.col("helpful_rank").cast("int"))
 
 
@@ -321,13 +322,13 @@ def reviews_per_book_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vectorized_reviews_per_book_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.vectorized_reviews_per_book_stats(tfidf_by_book(spark, folder))
+    return reports.vectorized_reviews_per_book_stats(prepared_corpus(spark, folder).tokenized_books())
 
 
 def corpus_counts(spark: SparkSession, folder: str) -> DataFrame:
     corpus = prepared_corpus(spark, folder)
     reviews = read_table(spark, folder, "prepared_reviews", PREPARED_REVIEW_SCHEMA)
-    return reports.corpus_counts(corpus, reviews, corpus.by_book())
+    return reports.corpus_counts(corpus, reviews)
 
 
 def tokens_per_sentence_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,7 +340,7 @@ def sentences_per_review_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_books(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.preview_books(tfidf_by_book(spark, folder), 3)
+    return reports.preview_books(prepared_corpus(spark, folder).tokenized_books(), 3)
 
 
 # ---------------------------------------------------------------- summaries

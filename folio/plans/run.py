@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folio.operators import reports
 from folio.operators.partitioning import spread_partitions
+from folio.operators.reviews import with_review_ids
 from folio.plans import jobs
 from folio.plans.queries import SAMPLE_COLUMNS
 from folio.sources.jsonl import ingest_counts, parse_json_lines, read_json_lines_files
@@ -55,7 +56,7 @@ def run_sample_books(
     single_file: bool = True,
 ) -> dict:
     """Job 1: sample whole books from raw reviews to ``target`` reviews and write them."""
-    sample = jobs.sample_books(read_reviews(spark, input_path, input_format), target)
+    sample = jobs.sample_books(with_review_ids(read_reviews(spark, input_path, input_format)), target)
     funnel = _report("sampling funnel", sample.funnel)
     _write(sample.sample.select(*SAMPLE_COLUMNS), output_path, output_format, single_file)
     return funnel
@@ -84,12 +85,12 @@ def run_preprocess_reviews(
     input_path: str,
     output_path: str,
     input_format: str = "json",
-    single_file: bool = True,
+    single_file: bool = False,
 ) -> dict:
     """Job 2: clean sampled reviews and keep texts of 50 to 2000 code points."""
     reader = spark.read.schema(SAMPLED_SCHEMA)
     sampled = reader.json(input_path) if input_format == "json" else reader.parquet(input_path)
-    cleaned = jobs.preprocess_reviews(spread_partitions(sampled, "review_id"), "reviewText")
+    cleaned = jobs.preprocess_reviews(spread_partitions(with_review_ids(sampled), "review_id"), "reviewText")
     figures = {
         **_report("text length", reports.text_length_stats(cleaned)),
         **_report("reviews per book", reports.reviews_per_book_stats(cleaned)),
@@ -105,29 +106,29 @@ def run_tfidf_by_book(
     stop_words_path: str,
     input_format: str = "json",
     output_format: str = "json",
-    single_file: bool = True,
+    single_file: bool = False,
     checkpoint: bool = False,
 ) -> dict:
     """Job 3: sentence TF-IDF over cleaned reviews, nested by review and book.
 
-    The input must carry a unique ``review_id`` (job 2's output does); for
-    Parquet input without one, use :func:`folio.operators.reviews.assign_review_ids`.
+    Input without a ``review_id`` gets one per row.
     ``checkpoint=True`` writes the sentence table to ``spark.checkpoint.dir``
     once instead of caching it (see :class:`folio.operators.tfidf.TfidfCorpus`).
     """
     reader = spark.read.schema(CLEANED_SCHEMA)
     reviews = reader.json(input_path) if input_format == "json" else reader.parquet(input_path)
-    reviews = spread_partitions(reviews, "review_id")
+    reviews = spread_partitions(with_review_ids(reviews), "review_id")
     words = load_stop_words(spark, stop_words_path)
     corpus = jobs.tfidf_by_book(reviews, words, checkpoint=checkpoint)
     books = corpus.by_book()
     figures = {
-        **_report("corpus", reports.corpus_counts(corpus, reviews, books)),
+        **_report("corpus", reports.corpus_counts(corpus, reviews)),
         **_report("tokens per sentence", reports.tokens_per_sentence_stats(corpus.tokenized)),
         **_report("sentences per review", reports.sentences_per_review_stats(corpus.tokenized)),
-        **_report("reviews per book", reports.vectorized_reviews_per_book_stats(books)),
+        **_report("reviews per book", reports.vectorized_reviews_per_book_stats(corpus.tokenized_books())),
     }
     _write(books, output_path, output_format, single_file)
+    corpus.unpersist()
     return figures
 
 
@@ -141,9 +142,10 @@ def run_review_features(
     input_format: str = "parquet",
 ) -> None:
     """All three jobs as one plan; with ``stage_dir``, each stage's output is written too."""
-    raw = read_reviews(spark, input_path, input_format)
+    raw = with_review_ids(read_reviews(spark, input_path, input_format))
     run = jobs.review_features(raw, load_stop_words(spark, stop_words_path), target)
     if stage_dir is not None:
         write_jsonl(run.sampled.sample.select(*SAMPLE_COLUMNS), f"{stage_dir}/sample")
         write_jsonl(run.cleaned, f"{stage_dir}/cleaned")
     write_jsonl(run.books, output_path)
+    run.corpus.unpersist()

@@ -14,7 +14,7 @@ def test_empty_reports(spark):
     assert tuple(reports.text_length_stats(empty).first()) == (0, None, None, None)
     assert tuple(reports.reviews_per_book_stats(empty).first()) == (0, None, None, None)
     corpus = TfidfCorpus(empty, [])
-    counts = reports.corpus_counts(corpus, empty, corpus.by_book()).first()
+    counts = reports.corpus_counts(corpus, empty).first()
     assert tuple(counts) == (0, 0, 0, 0, 0, 0)
     assert tuple(reports.tokens_per_sentence_stats(corpus.tokenized).first()) == (None, None, None)
 
