@@ -11,7 +11,7 @@ partition before the shuffle. N is a scalar subquery, evaluated once by
 Spark and used as a constant. The score join on ``term`` is left to the
 planner: the vocabulary grows with the corpus, so adaptive execution
 broadcasts it when it is small at run time and otherwise uses a shuffle
-join, splitting skewed (very common) terms.
+join, which sends each term to one task.
 """
 
 from __future__ import annotations
