@@ -26,6 +26,8 @@ from folio.llm.wordhash import words
 K1, B = 1.2, 0.75
 BLOCK = 64
 SHARD = 4096
+# Query words that are sent to every task rather than meeting the index in a shuffle.
+BROADCAST_WORDS = 1_000_000
 
 
 class Index(NamedTuple):
@@ -186,7 +188,9 @@ def search(index: Index, queries: DataFrame, k: int = 10) -> DataFrame:
 
     index_mean = index.mean_length
     # Some hundred queries at a time bound what a task holds of a shard.
-    wanted = queries.withColumn("part", F.pmod(F.xxhash64("query"), F.lit(64)))
+    wanted = stored(queries.withColumn("part", F.pmod(F.xxhash64("query"), F.lit(64))), "queries")
+    if wanted.limit(BROADCAST_WORDS + 1).count() <= BROADCAST_WORDS:
+        wanted = F.broadcast(wanted)  # the index then stays where it is
     hits = index.postings.join(wanted, "word").groupBy("shard", "part").applyInPandas(run, "query long, doc_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query", "rank", "doc_id", "score")
