@@ -1,39 +1,48 @@
 """Exact top-k text search: BM25 over sharded inverted indexes with block-max WAND.
 
 Documents are indexed where they are read: every few thousand of them form a
-shard with its own posting lists, sorted by document and cut into blocks that
-carry their highest score. Word statistics are summed over all shards, so
-scores do not depend on the sharding and the shards' best hits can be merged.
-A search skips every block whose highest scores cannot reach the k-th best
-hit found so far; what it skips cannot be in the result.
+shard, which is one row with its own posting lists. Word statistics are summed
+over all shards, so scores do not depend on the sharding and the shards' best
+hits can be merged. Queries go to the shards in blocks of bounded size, so the
+index is never moved. A shard's documents are searched in windows: the highest
+scores that a query's words have in a window bound all scores there, and windows
+whose bound is below the k-th best hit found so far are skipped unread.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.llm.storage import stored
 from folio.llm.wordhash import words
+from folio.session import new_run_dir
 
 K1, B = 1.2, 0.75
-BLOCK = 64
-SHARD = 4096
-# Query words that are sent to every task rather than meeting the index in a shuffle.
-BROADCAST_WORDS = 1_000_000
+# Documents in a window; a word's postings in it are one block. PROBE windows are read first.
+WINDOW, PROBE = 64, 8
+# A shard ends at so many documents, or at the document that brings its texts to so many bytes.
+SHARD, SHARD_BYTES = 1 << 14, 1 << 25
+# Query words that are sent to every task at once.
+QUERY_WORDS = 1_000_000
 
 
 class Index(NamedTuple):
-    """``postings``: shard, word, docs, counts, lengths (binary arrays). ``documents`` and ``mean_length`` cover all shards."""
+    """The shards of an index, and the totals over all of them.
 
-    postings: DataFrame
+    ``shards`` has one row per shard: ``ids`` and ``lengths`` of its documents
+    in the order of their ids, its sorted ``words``, where each word's
+    postings start (``starts``), and the postings: ``places`` among the ids and
+    ``counts``. All are binary arrays.
+    """
+
+    shards: DataFrame
     documents: int
     mean_length: float
 
@@ -48,46 +57,58 @@ def _counted(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return rows[at], hashes[at], np.diff(np.append(at, len(rows))), np.diff(found.bounds)
 
 
+def _cuts(texts: pa.Array) -> list[int]:
+    """Where the shards of a batch begin and end."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = [0]
+    while cuts[-1] < len(texts):
+        before = sizes[cuts[-1] - 1] if cuts[-1] else 0
+        cuts.append(min(len(texts), cuts[-1] + SHARD, int(np.searchsorted(sizes, before + SHARD_BYTES)) + 1))
+    return cuts
+
+
 def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Index:
     """Index every document. ``key`` must be a non-null integer that is not repeated; null texts hold no word."""
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, SHARD):
-                batch = whole.slice(start, SHARD)
-                order = np.argsort(batch.column(0).to_numpy())
-                batch = batch.take(pa.array(order))
-                ids = batch.column(0).to_numpy()
+            cuts = _cuts(whole.column(1))
+            for start, end in zip(cuts, cuts[1:]):
+                batch = whole.slice(start, end - start)
+                batch = batch.take(pa.array(np.argsort(batch.column(0).to_numpy())))
                 rows, hashes, counts, lengths = _counted(batch.column(1))
                 first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
-                ends = np.append(first[1:], len(hashes))[: len(first)]
-                cuts = np.append(first, len(hashes)).astype(np.int64)
-
-                def lists(values: np.ndarray) -> pa.Array:
-                    data = np.ascontiguousarray(values)
-                    offsets = (cuts * data.itemsize).astype(np.int32)
-                    return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-
+                arrays = {
+                    "ids": batch.column(0).to_numpy().astype("<i8"),
+                    "lengths": lengths.astype("<u4"),
+                    "words": hashes[first].astype("<i8"),
+                    "starts": np.append(first, len(hashes)).astype("<u4"),
+                    "places": rows.astype("<u2"),
+                    "counts": counts.astype("<u4"),
+                }
+                totals = {"documents": [batch.num_rows], "total": [int(lengths.sum())]}
+                yield pa.RecordBatch.from_pydict(totals | {name: [a.tobytes()] for name, a in arrays.items()})
+
+    fields = "documents long, total long, ids binary, lengths binary, words binary, starts binary, places binary, counts binary"
+    index = stored(docs.select(F.col(key).cast("long"), text).mapInArrow(shards, fields), "index-shards")
+    documents, total = index.agg(F.coalesce(F.sum("documents"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
+    return Index(index, documents, total / max(1, documents) or 1.0)
+
+
+def document_frequencies(index: Index) -> DataFrame:
+    """In how many documents each word occurs: ``word``, ``held``."""
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for known, starts in zip(*batch.columns):
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "shard": pa.array(np.full(len(first), ids[0])),
-                        "word": hashes[first],
-                        "held": ends - first,
-                        "docs": lists(ids[rows].astype("<i8")),
-                        "counts": lists(counts.astype("<u4")),
-                        "lengths": lists(lengths[rows].astype("<u4")),
+                        "word": np.frombuffer(known.as_buffer(), "<i8"),
+                        "held": np.diff(np.frombuffer(starts.as_buffer(), "<u4").astype(np.int64)),
                     }
                 )
 
-    fields = "shard long, word long, held long, docs binary, counts binary, lengths binary"
-    postings = stored(docs.select(F.col(key).cast("long"), text).mapInArrow(shards, fields), "postings")
-
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pydict({"documents": [batch.num_rows], "words": [len(words(batch.column(0)).hashes)]})
-
-    total = docs.select(text).mapInArrow(sizes, "documents long, words long").agg(F.sum("documents"), F.sum("words")).first()
-    return Index(postings, total[0] or 0, (total[1] or 0) / max(1, total[0] or 0) or 1.0)
+    return index.shards.select("words", "starts").mapInArrow(held, "word long, held long").groupBy("word").agg(F.sum("held").alias("held"))
 
 
 def characteristic_words(docs: DataFrame, index: Index, words_per_query: int = 12, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -103,94 +124,106 @@ def characteristic_words(docs: DataFrame, index: Index, words_per_query: int = 1
             yield pa.RecordBatch.from_pydict({"query": batch.column(0).take(pa.array(rows)), "word": hashes, "n": counts})
 
     terms = docs.select(F.col(key).cast("long"), text).mapInArrow(split, "query long, word long, n long")
-    held = index.postings.groupBy("word").agg(F.sum("held").alias("held"))
+    held = document_frequencies(index)
     idf = F.log(1 + (index.documents - F.col("held") + 0.5) / (F.col("held") + 0.5))
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc(F.col("n") * F.col("idf")), "word"))
     return terms.join(held, "word").withColumn("idf", idf).withColumn("rank", rank).where(F.col("rank") <= words_per_query).select("query", "word", "idf")
 
 
-class _List:
-    """One word's postings in a shard, read in document order."""
-
-    def __init__(self, docs: bytes, counts: bytes, lengths: bytes, idf: float, mean_length: float):
-        self.docs = np.frombuffer(docs, "<i8")
-        tf, size = np.frombuffer(counts, "<u4").astype(float), np.frombuffer(lengths, "<u4")
-        self.scores = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * size / mean_length))
-        self.tops = np.maximum.reduceat(self.scores, np.arange(0, len(self.docs), BLOCK))
-        self.top, self.at = float(self.scores.max()), 0
-
-    @property
-    def doc(self) -> int:
-        return int(self.docs[self.at]) if self.at < len(self.docs) else _PAST
-
-    def seek(self, doc: int) -> None:
-        self.at += int(np.searchsorted(self.docs[self.at :], doc))
-
-
-_PAST = 1 << 63
-
-
-def block_max_wand(lists: list[_List], k: int) -> list[tuple[float, int]]:
-    """The ``k`` best documents with their scores, best first; of equal scores, smaller ids win."""
-    best: list[tuple[float, int]] = []  # (score, -id), worst first
-    while True:
-        lists.sort(key=lambda part: part.doc)
-        least = best[0][0] if len(best) == k else -1.0
-        bound, pivot = 0.0, None
-        for place, part in enumerate(lists):
-            bound += part.top
-            # Equal bounds may still win by id; rounding is given some room.
-            if part.doc < _PAST and bound * (1 + 1e-9) >= least:
-                pivot = place
-                break
-        if pivot is None:
-            return [(score, -doc) for score, doc in sorted(best, reverse=True)]
-        doc = lists[pivot].doc
-        while pivot + 1 < len(lists) and lists[pivot + 1].doc == doc:
-            pivot += 1
-        here = lists[: pivot + 1]
-        for part in here:
-            if part.doc < doc:
-                part.seek(doc)
-        live = [part for part in here if part.doc < _PAST]
-        if sum(part.tops[part.at // BLOCK] for part in live) * (1 + 1e-9) < least:
-            # No document up to the nearest end of these blocks can win.
-            ends = [int(part.docs[min(len(part.docs), (part.at // BLOCK + 1) * BLOCK) - 1]) for part in live]
-            after = [part.doc for part in lists[pivot + 1 :]]
-            skip = min([min(ends) + 1, *after])
-            for part in live:
-                part.seek(max(skip, doc + 1))
-            continue
-        score = sum(sorted(float(part.scores[part.at]) for part in live if part.doc == doc))
-        if len(best) < k:
-            heapq.heappush(best, (score, -doc))
-        elif (score, -doc) > best[0]:
-            heapq.heapreplace(best, (score, -doc))
-        for part in live:
-            if part.doc == doc:
-                part.at += 1
+def _ranges(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each ``first`` up to its ``end``, joined, and how many each gives."""
+    sizes = end - first
+    return np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes), sizes
+
+
+class _Shard:
+    """A shard's postings with their scores, apart from the words' idf, and the highest score of every block."""
+
+    def __init__(self, row: pa.RecordBatch, mean_length: float):
+        kinds = {"ids": "<i8", "lengths": "<u4", "words": "<i8", "starts": "<u4", "places": "<u2", "counts": "<u4"}
+        self.ids, lengths, self.words, starts, places, counts = (
+            np.frombuffer(row.column(name)[0].as_buffer(), kind) for name, kind in kinds.items()
+        )
+        self.places = places.astype(np.int64)
+        self.scores = (K1 + 1) * counts / (counts + K1 * (1 - B + B * lengths / mean_length)[self.places])
+        window = self.places // WINDOW
+        new = np.append(True, window[1:] != window[:-1])[: len(window)]
+        new[starts[:-1]] = True
+        begins = np.flatnonzero(new)
+        self.tops = np.maximum.reduceat(self.scores, begins) if len(begins) else self.scores
+        self.windows = window[begins]
+        self.blocks = np.searchsorted(begins, starts)
+        self.begins = np.append(begins, len(places))
+
+    def best(self, words: np.ndarray, idf: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places and scores of the ``k`` best documents, best first; of equal scores, smaller ids win."""
+        blocks, sizes = _ranges(self.blocks[words], self.blocks[words + 1])
+        factor, window = np.repeat(idf, sizes), self.windows[blocks]
+        bound = np.bincount(window, self.tops[blocks] * factor)
+        probe = bound >= (np.partition(bound, -PROBE)[-PROBE] if len(bound) > PROBE else 0)
+        docs, scores = self._read(blocks, factor, probe[window], k)
+        # Equal bounds may still win by id; rounding is given some room.
+        rest = ~probe & (bound * (1 + 1e-9) >= (scores[-1] if len(scores) == k else 0))
+        if rest.any():
+            more = self._read(blocks, factor, rest[window], k)
+            docs, scores = _top(np.append(docs, more[0]), np.append(scores, more[1]), k)
+        return docs, scores
+
+    def _read(self, blocks: np.ndarray, factor: np.ndarray, chosen: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        blocks = blocks[chosen]
+        postings, sizes = _ranges(self.begins[blocks], self.begins[blocks + 1])
+        scores = np.bincount(self.places[postings], self.scores[postings] * np.repeat(factor[chosen], sizes))
+        docs = np.flatnonzero(scores)
+        return _top(docs, scores[docs], k)
+
+
+def _top(docs: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    if len(docs) > k:
+        near = scores >= np.partition(scores, -k)[-k]
+        docs, scores = docs[near], scores[near]
+    order = np.lexsort((docs, -scores))[:k]
+    return docs[order], scores[order]
 
 
 def search(index: Index, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best documents of each query: ``query``, ``rank`` (from 1), ``doc_id`` and ``score``.
 
-    ``queries`` has ``query``, ``word`` and ``idf``. Only shards that hold one
-    of a query's words are searched for it. A query without a known word has
-    no row.
+    ``queries`` has ``query``, ``word`` and ``idf``. They are answered in
+    blocks of about QUERY_WORDS words, each of which meets every shard. A query
+    without a known word has no row.
     """
-
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for query, own in rows.groupby("query"):
-            lists = [_List(*part, index_mean) for part in own[["docs", "counts", "lengths", "idf"]].itertuples(index=False)]
-            out += [(query, doc, score) for score, doc in block_max_wand(lists, k)]
-        return pd.DataFrame(out, columns=["query", "doc_id", "score"])
-
-    index_mean = index.mean_length
-    # Some hundred queries at a time bound what a task holds of a shard.
-    wanted = stored(queries.withColumn("part", F.pmod(F.xxhash64("query"), F.lit(64))), "queries")
-    if wanted.limit(BROADCAST_WORDS + 1).count() <= BROADCAST_WORDS:
-        wanted = F.broadcast(wanted)  # the index then stays where it is
-    hits = index.postings.join(wanted, "word").groupBy("shard", "part").applyInPandas(run, "query long, doc_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
-    return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query", "rank", "doc_id", "score")
+    spark, mean_length = queries.sparkSession, index.mean_length
+    wanted = stored(queries.select("query", "word", "idf"), "queries")
+    blocks = -(-wanted.count() // QUERY_WORDS) or 1
+    best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
+    path = new_run_dir(spark, "hits")
+    for block in range(blocks):
+        rows = wanted.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).toArrow()
+        rows = rows.sort_by([("query", "ascending"), ("word", "ascending")])
+        sent = spark.sparkContext.broadcast(tuple(column.to_numpy() for column in rows.columns))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for shard in range(batch.num_rows):
+                    yield _search_shard(batch.slice(shard, 1), *sent.value, mean_length, k)
+
+        hits = index.shards.drop("documents", "total").mapInArrow(run, "query long, doc_id long, score double")
+        hits = hits.withColumn("rank", best).where(F.col("rank") <= k).select("query", "rank", "doc_id", "score")
+        hits.write.mode("append").parquet(path)
+        sent.destroy()
+    return spark.read.schema("query long, rank int, doc_id long, score double").parquet(path)
+
+
+def _search_shard(
+    shard: pa.RecordBatch, query: np.ndarray, word: np.ndarray, idf: np.ndarray, mean_length: float, k: int
+) -> pa.RecordBatch:
+    """One shard's best documents for every query that has a word in it; ``query`` must ascend."""
+    held = _Shard(shard, mean_length)
+    at = np.searchsorted(held.words, word)
+    found = np.flatnonzero(at < len(held.words))
+    found = found[held.words[at[found]] == word[found]]
+    edges = np.flatnonzero(np.append(True, np.diff(query[found]) != 0)[: len(found)])
+    hits = [held.best(at[found[a:b]], idf[found[a:b]], k) for a, b in zip(edges, np.append(edges[1:], len(found)))]
+    docs, scores = (np.concatenate(part) for part in zip((np.empty(0, np.int64), np.empty(0)), *hits))
+    asked = np.repeat(query[found[edges]], [len(part) for part, _ in hits])
+    return pa.RecordBatch.from_arrays([pa.array(asked), pa.array(held.ids[docs]), pa.array(scores)], ["query", "doc_id", "score"])
