@@ -132,3 +132,22 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(got[i].predicted == int(i % 4 == 0) for i in range(300, 400))
     assert got[900].predicted == got[901].predicted == 0
     assert score_toxicity(docs, fit_toxicity(docs, labels.limit(0))).where("predicted = 1").count() == 0
+
+
+def test_search_in_blocks_of_queries_equals_one_block(spark, monkeypatch):
+    docs = spark.createDataFrame(made_up_docs(spark, 300), SCHEMA).repartition(3)
+    index = build_index(docs)
+    queries = characteristic_words(docs.where("doc_id % 20 = 0"), index)
+    whole = sorted(search(index, queries, 5).collect())
+    monkeypatch.setattr("folio.llm.search.QUERY_WORDS", 40)
+    assert sorted(search(index, queries, 5).collect()) == whole
+    assert len(whole) > 40
+
+
+def test_search_without_documents_or_queries(spark):
+    index = build_index(spark.createDataFrame([], SCHEMA))
+    queries = characteristic_words(spark.createDataFrame([(1, "one two", "aa", 0.5)], SCHEMA), index)
+    assert search(index, queries).count() == 0
+    wordless = build_index(spark.createDataFrame([(1, None, "aa", 0.5), (2, " ", "aa", 0.5)], SCHEMA))
+    unknown = spark.createDataFrame([(1, 5, 1.0)], "query long, word long, idf double")
+    assert search(wordless, unknown).count() == 0
