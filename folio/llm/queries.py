@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from folio.llm.char_ngrams import held_out
 from folio.llm.chat import format_conversations
 from folio.llm.decontamination import find_contamination
-from folio.llm.katz import score_texts, train_katz
+from folio.llm.katz import score_texts
 from folio.llm.language_id import fit_languages, identify_language
 from folio.llm.near_duplicates import near_duplicates
 from folio.llm.packing import cut_pieces, pack_pieces
@@ -105,7 +105,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability under a model of six sevenths of the documents."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    scores = score_texts(docs, train_katz(docs.where(~held_out("doc_id", 7))))
+    scores = score_texts(docs, learn=~held_out("doc_id", 7))
     return scores.select(
         "doc_id", held_out("doc_id", 7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

@@ -7,9 +7,10 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from folio.llm.decontamination import find_contamination
-from folio.llm.katz import BEGIN, score_texts, train_katz
+from folio.llm.katz import discounts, score_texts
 from folio.llm.language_id import fit_languages, identify_language
 from folio.llm.near_duplicates import near_duplicates
 from folio.llm.search import build_index, characteristic_words, search
@@ -60,20 +61,62 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_probabilities_after_every_history_add_up_to_one(spark):
-    docs = spark.createDataFrame(made_up_docs(spark), SCHEMA)
-    model = train_katz(docs)
-    singles = {r.word: 10**r.logp for r in model.singles.collect()}
-    assert math.isclose(sum(singles.values()) + 10**model.log_unknown, 1, abs_tol=1e-9)
-    weights = {r.history: 10**r.log_weight for r in model.weights.collect()}
-    seen = {}
-    for r in model.pairs.collect():
-        seen.setdefault(r.history, {})[r.word] = 10**r.logp
-    for history in [BEGIN, *list(seen)[:20]]:
-        unseen = 1 - sum(singles[w] for w in seen[history])
-        assert math.isclose(sum(seen[history].values()) + weights[history] * unseen, 1, abs_tol=1e-9)
-    got = {r.doc_id: r for r in score_texts(docs, model).collect()}
-    assert got[64].n_tokens == 1 and all(r.score < 0 and r.n_known == r.n_tokens for r in got.values())
+def katz_by_hand(texts):
+    """Word and pair probabilities from plain dictionaries: returns P(word), P(word | history) and the unseen words' share."""
+    tokens = [[*split(t), "</s>"] for t in texts]
+    words_seen = Counter(w for t in tokens for w in t)
+    pairs_seen = Counter(p for t in tokens for p in zip(["<s>", *t], t))
+    total = sum(words_seen.values())
+
+    def reduced(counts):
+        often = np.bincount([c for c in counts.values() if c <= 6], minlength=7)
+        factor = discounts(often)
+        return {k: c * factor[c] if c <= 5 else c for k, c in counts.items()}
+
+    single = {w: c / (total + 1) for w, c in reduced(words_seen).items()}
+    unknown = 1 - sum(single.values())
+    after = {}
+    for (h, w), c in reduced(pairs_seen).items():
+        after.setdefault(h, {})[w] = c
+    events = Counter(h for h, _ in pairs_seen.elements())
+    weight = {
+        h: (1 - sum(known.values()) / (events[h] + 1)) / max(unknown, 1 - sum(single[w] for w in known)) for h, known in after.items()
+    }
+
+    def pair(h, w):
+        if w in after.get(h, {}):
+            return after[h][w] / (events[h] + 1)
+        return weight.get(h, 1) * single.get(w, unknown)
+
+    return single, pair, unknown, after
+
+
+def test_language_model_equals_plain_dictionaries(spark, monkeypatch):
+    rows = made_up_docs(spark)
+    learned = [r[1] for r in rows if r[0] % 3]
+    single, pair, unknown, after = katz_by_hand(learned)
+    for history in after:
+        assert math.isclose(sum(pair(history, w) for w in single) + pair(history, "never seen"), 1, abs_tol=1e-9)
+    counts = Counter(w for t in learned for w in [*split(t), "</s>"])
+    total = sum(counts.values())
+    # Chunks of a few texts, so that words and pairs are spread over many of them.
+    for size in (1, 1 << 21):
+        monkeypatch.setattr("folio.llm.katz.CHUNK_TOKENS", size)
+        docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
+        got = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") % 3 != 0).collect()}
+        assert len(got) == len(rows)
+        for i, text, *_ in rows:
+            t = [*split(text), "</s>"]
+            assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(t), sum(w in counts for w in t), total)
+            assert math.isclose(got[i].base_score, sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in t))
+            assert math.isclose(got[i].score, sum(math.log10(pair(h, w)) for h, w in zip(["<s>", *t], t)), abs_tol=1e-9)
+
+
+def test_language_model_without_texts_or_anything_learned(spark):
+    assert score_texts(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
+    odd = spark.createDataFrame([(None, "one two", "aa", 0.5), (1, None, "aa", 0.5), (1, None, "aa", 0.5)], SCHEMA)
+    got = score_texts(odd, F.lit(None).cast("boolean")).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.train_tokens, r.score) for r in got) == [(0, 3, 0, 0, 0), (1, 1, 0, 0, 0), (1, 1, 0, 0, 0)]
 
 
 def test_search_equals_scoring_every_document(spark):
