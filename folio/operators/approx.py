@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.functions.text import code_point_length
-
 
 def approx_vocabulary_size(tokens_df: DataFrame, tokens: str = "tokens", rsd: float = 0.01) -> DataFrame:
     """Estimate distinct terms with HyperLogLog++ (relative standard deviation ``rsd``)."""
@@ -36,9 +34,9 @@ def approx_quantiles(
     )
 
 
-def approx_text_length_quantiles(reviews: DataFrame, text: str = "text") -> DataFrame:
-    """p50, p90 and p99 of text length in code points."""
-    return approx_quantiles(reviews, code_point_length(text), {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+def approx_text_length_quantiles(lengths: DataFrame, length: str = "length") -> DataFrame:
+    """p50, p90 and p99 of text lengths."""
+    return approx_quantiles(lengths, F.col(length), {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
 def top_terms_by_df(doc_freq: DataFrame, k: int = 20) -> DataFrame:

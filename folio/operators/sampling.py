@@ -24,6 +24,9 @@ from folio.operators.ordering import ordered_positions
 # Broadcast a selected-book or selected-review list only up to this many rows.
 MAX_BROADCAST_ROWS = 200_000
 
+# A group is large when it holds at least one row in this many, so there are at most this many.
+LARGE_ONE_IN = 1000
+
 
 def group_sizes(df: DataFrame, key: str = "asin", out: str = "n_reviews") -> DataFrame:
     """Rows per group, one row per distinct key (compared exactly)."""
@@ -46,8 +49,16 @@ def eligible_groups(
 
 
 def filter_min_group_size(df: DataFrame, eligible: DataFrame, key: str = "asin") -> DataFrame:
-    """Keep all rows of eligible groups (a semi join on the key)."""
-    return df.join(eligible.select(key), key, "left_semi")
+    """Keep all rows of eligible groups (a semi join on the key).
+
+    ``eligible`` comes from :func:`eligible_groups`. The rows of large groups
+    are found by a broadcast of their few keys and never shuffled.
+    """
+    total = eligible.agg(F.sum("valid_reviews")).scalar()
+    is_large = F.col("valid_reviews") * LARGE_ONE_IN >= total
+    large = F.broadcast(eligible.where(is_large).select(key))
+    others = df.join(large, key, "left_anti").join(eligible.where(~is_large).select(key), key, "left_semi")
+    return df.join(large, key, "left_semi").unionByName(others)
 
 
 def rank_within_groups(

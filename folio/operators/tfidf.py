@@ -8,14 +8,15 @@
 Term frequencies are computed inside each row (no shuffle). Document
 frequencies use a partial aggregate, so common terms are combined per
 partition before the shuffle. N is a scalar subquery, evaluated once by
-Spark and used as a constant. The score join on ``term`` is left to the
-planner: the vocabulary grows with the corpus, so adaptive execution
-broadcasts it when it is small at run time and otherwise uses a shuffle
-join, which sends each term to one task.
+Spark and used as a constant. The score join on ``term`` is split: the
+few terms found in a large share of all sentences are broadcast, so their
+rows stay where they are, and only rarer terms may be shuffled.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,10 @@ from folio.operators.text import remove_stop_words, split_sentences, tokenize
 
 VECTOR_TYPE = "array<struct<term:string,tfidf:double>>"
 
+# A term is common when at least one sentence in this many has it. There are at most this many
+# times the average number of different terms in a sentence, however large the corpus is.
+COMMON_ONE_IN = 1000
+
 
 def sentence_features(
     docs: DataFrame,
@@ -69,8 +74,16 @@ def inverse_document_frequency(doc_freq: DataFrame, n_sentences: Column) -> Data
 
 
 def tfidf_scores(tf_rows: DataFrame, idf: DataFrame, keys: tuple[str, ...] = ("review_id", "sentence_pos")) -> DataFrame:
-    """Score each (sentence, term) as tf * idf: the keys, term and tfidf."""
-    return tf_rows.join(idf.select("term", "idf"), "term").select(
+    """Score each (sentence, term) as tf * idf: the keys, term and tfidf.
+
+    Common terms, known by their low idf, would each load one task of a
+    shuffle join, so they are joined by a broadcast of bounded size.
+    """
+    weights = idf.select("term", "idf")
+    is_common = F.col("idf") <= math.log(COMMON_ONE_IN)
+    common = F.broadcast(weights.where(is_common))
+    rare = tf_rows.join(common, "term", "left_anti").join(weights.where(~is_common), "term")
+    return tf_rows.join(common, "term").unionByName(rare).select(
         *keys, "term", (F.col("tf") * F.col("idf")).alias("tfidf")
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions.text import clean_text as clean_text_col
+from folio.functions.text import code_point_length
 from folio.operators import approx, reports, summaries
 from folio.operators.reviews import (
     assign_review_ids,
@@ -87,14 +88,14 @@ def cleaned_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.preprocess_reviews(spread_partitions(book_reviews(spark, folder), "review_id"))
 
 
-def review_corpus(spark: SparkSession, folder: str) -> TfidfCorpus:
-    """Sentence TF-IDF over the cleaned book_reviews."""
-    return TfidfCorpus(cleaned_reviews(spark, folder), stop_words(spark, folder), cache=True)
+def review_corpus(spark: SparkSession, folder: str, cache: bool = True) -> TfidfCorpus:
+    """Sentence TF-IDF over the cleaned book_reviews; results that read the sentences once need no cache."""
+    return TfidfCorpus(cleaned_reviews(spark, folder), stop_words(spark, folder), cache=cache)
 
 
-def prepared_corpus(spark: SparkSession, folder: str) -> TfidfCorpus:
+def prepared_corpus(spark: SparkSession, folder: str, cache: bool = True) -> TfidfCorpus:
     """Sentence TF-IDF over prepared_reviews (job 3's input)."""
-    return TfidfCorpus(prepared_reviews(spark, folder), stop_words(spark, folder), cache=True)
+    return TfidfCorpus(prepared_reviews(spark, folder), stop_words(spark, folder), cache=cache)
 
 
 def book_sample(spark: SparkSession, folder: str, target: int = TARGET) -> jobs.BookSample:
@@ -210,18 +211,18 @@ def drop_tokenless_sentences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentence_features(spark: SparkSession, folder: str) -> DataFrame:
-    return review_corpus(spark, folder).features
+    return review_corpus(spark, folder, cache=False).features
 
 
 # ---------------------------------------------------------------- TF-IDF stages
 
 
 def term_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    return review_corpus(spark, folder).tf.select("review_id", "sentence_pos", "term", "tf")
+    return review_corpus(spark, folder, cache=False).tf.select("review_id", "sentence_pos", "term", "tf")
 
 
 def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    return review_corpus(spark, folder).doc_freq
+    return review_corpus(spark, folder, cache=False).doc_freq
 
 
 def inverse_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,7 +323,7 @@ def reviews_per_book_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vectorized_reviews_per_book_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.vectorized_reviews_per_book_stats(prepared_corpus(spark, folder).tokenized_books())
+    return reports.vectorized_reviews_per_book_stats(prepared_corpus(spark, folder, cache=False).tokenized_books())
 
 
 def corpus_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,15 +333,15 @@ def corpus_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokens_per_sentence_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.tokens_per_sentence_stats(prepared_corpus(spark, folder).tokenized)
+    return reports.tokens_per_sentence_stats(prepared_corpus(spark, folder, cache=False).tokenized)
 
 
 def sentences_per_review_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sentences_per_review_stats(prepared_corpus(spark, folder).tokenized)
+    return reports.sentences_per_review_stats(prepared_corpus(spark, folder, cache=False).tokenized)
 
 
 def preview_books(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.preview_books(prepared_corpus(spark, folder).tokenized_books(), 3)
+    return reports.preview_books(prepared_corpus(spark, folder, cache=False).tokenized_books(), 3)
 
 
 # ---------------------------------------------------------------- summaries
@@ -358,16 +359,18 @@ def key_sentences_per_book(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_vocabulary_size(review_corpus(spark, folder).features)
+    return approx.approx_vocabulary_size(review_corpus(spark, folder, cache=False).features)
 
 
 def approx_top_terms_by_df(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.top_terms_by_df(review_corpus(spark, folder).doc_freq, 20)
+    return approx.top_terms_by_df(review_corpus(spark, folder, cache=False).doc_freq, 20)
 
 
 def approx_text_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    valid = dedupe_records(drop_invalid_reviews(book_reviews(spark, folder)).select("review_id", "text"))
-    return approx.approx_text_length_quantiles(valid)
+    valid = drop_invalid_reviews(book_reviews(spark, folder))
+    # Copies are removed from ids and lengths, so no text is shuffled.
+    lengths = valid.select("review_id", code_point_length("text").alias("length")).distinct()
+    return approx.approx_text_length_quantiles(lengths)
 
 
 def approx_hot_books(spark: SparkSession, folder: str) -> DataFrame:

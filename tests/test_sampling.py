@@ -10,6 +10,7 @@ from folio.operators.sampling import (
     budget_group_bound,
     cap_per_group,
     eligible_groups,
+    filter_min_group_size,
     group_sizes,
     select_groups_to_budget,
     shuffle_groups,
@@ -139,3 +140,12 @@ def test_jsonl_sample_keeps_each_books_top_lines(spark, data_root):
         assert len(valid[asin]) >= 10
         expected = {(f, n) for _, f, n in sorted(valid[asin])[:200]}
         assert kept == expected, asin
+
+
+def test_large_and_small_groups_are_kept_alike(spark):
+    rows = [(i, "large", 0) for i in range(3000)]
+    rows += [(10_000 + i, f"small{i % 150}", 0) for i in range(300)] + [(20_000, "single", 0), (20_001, None, 0)]
+    df = spark.createDataFrame(rows, "review_id bigint, asin string, helpful_up int")
+    eligible = eligible_groups(group_sizes(df.where("asin is not null")), min_rows=2)
+    got = filter_min_group_size(df, eligible)
+    assert sorted(r["review_id"] for r in got.collect()) == [r[0] for r in rows if r[1] not in ("single", None)]

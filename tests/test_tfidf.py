@@ -121,3 +121,15 @@ def test_building_plans_runs_no_job(spark, data_root):
         assert list(sc.statusTracker().getJobIdsForGroup("plan-building")) == []
     finally:
         sc.setJobGroup(None, None)
+
+
+def test_common_and_rare_terms_score_alike(spark):
+    n = 3000
+    docs = spark.range(n).selectExpr(
+        "id as review_id", "'A' as asin", "concat('everywhere twice', translate(cast(id div 2 as string), '0123456789', 'abcdefghij'), 'xx') as text"
+    )
+    corpus = TfidfCorpus(docs, [])
+    got = corpus.scores.groupBy("review_id").pivot("term", ["everywhere"]).agg({"tfidf": "max"}).collect()
+    assert len(got) == n and all(r["everywhere"] == 0 for r in got)
+    rare = corpus.scores.where("term <> 'everywhere'").collect()
+    assert len(rare) == n and all(abs(r["tfidf"] - math.log((n + 1) / 3) / 2) < 1e-12 for r in rare)
