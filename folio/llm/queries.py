@@ -16,7 +16,7 @@ from folio.llm.katz import score_texts
 from folio.llm.language_id import fit_languages, identify_language
 from folio.llm.near_duplicates import near_duplicates
 from folio.llm.packing import cut_pieces, pack_pieces
-from folio.llm.search import build_index, characteristic_words, search
+from folio.llm.search import build_index, search, text_queries
 from folio.llm.simple8b import read_token_files, write_token_files
 from folio.llm.storage import stored
 from folio.llm.token_ids import id_encoder, tokenizer_path, with_token_ids
@@ -112,7 +112,7 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten documents that best match the most telling words of every twentieth document."""
+    """The ten documents that best match the whole text of every twentieth document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     index = build_index(docs)
-    return search(index, characteristic_words(docs.where("doc_id % 20 = 0"), index))
+    return search(index, text_queries(docs.where("doc_id % 20 = 0"), index))

@@ -7,11 +7,18 @@ hits can be merged. Queries go to the shards in blocks of bounded size, so the
 index is never moved. A shard's documents are searched in windows: the highest
 scores that a query's words have in a window bound all scores there, and windows
 whose bound is below the k-th best hit found so far are skipped unread.
+
+Queries of many words, such as whole documents, have a word in every window and
+no bound that rules one out. They are scored together: a matrix product adds up
+the shard's common words for many queries at once, rarer words are added from
+their postings, and every document that may be among the best within the
+product's rounding is scored again in full precision.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +36,10 @@ K1, B = 1.2, 0.75
 WINDOW, PROBE = 64, 8
 # A shard ends at so many documents, or at the document that brings its texts to so many bytes.
 SHARD, SHARD_BYTES = 1 << 14, 1 << 25
+# Queries with more words are scored by matrix products, so many at once.
+LONG, TOGETHER = 64, 256
+# Common words are in one of so many documents at least; a shard's matrix holds so many words at most.
+COMMON, COMMON_WORDS = 24, 2048
 # Query words that are sent to every task at once.
 QUERY_WORDS = 1_000_000
 
@@ -111,23 +122,21 @@ def document_frequencies(index: Index) -> DataFrame:
     return index.shards.select("words", "starts").mapInArrow(held, "word long, held long").groupBy("word").agg(F.sum("held").alias("held"))
 
 
-def characteristic_words(docs: DataFrame, index: Index, words_per_query: int = 12, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Queries for documents like these: ``query``, ``word`` and ``idf`` of each one's most telling words.
+def text_queries(docs: DataFrame, index: Index, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Queries for documents like these: ``query``, ``word`` and ``idf`` of all different words of each text.
 
-    All words of the whole text compete by their count times their inverse
-    document frequency; equal ones are ranked by their hash.
+    Rows with the same ``key`` are one query together. Words that no indexed
+    document has are left out, since they match nothing.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, hashes, counts, _ = _counted(batch.column(1))
-            yield pa.RecordBatch.from_pydict({"query": batch.column(0).take(pa.array(rows)), "word": hashes, "n": counts})
+            rows, hashes, _, _ = _counted(batch.column(1))
+            yield pa.RecordBatch.from_pydict({"query": batch.column(0).take(pa.array(rows)), "word": hashes})
 
-    terms = docs.select(F.col(key).cast("long"), text).mapInArrow(split, "query long, word long, n long")
-    held = document_frequencies(index)
+    terms = docs.select(F.col(key).cast("long"), text).mapInArrow(split, "query long, word long").distinct()
     idf = F.log(1 + (index.documents - F.col("held") + 0.5) / (F.col("held") + 0.5))
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc(F.col("n") * F.col("idf")), "word"))
-    return terms.join(held, "word").withColumn("idf", idf).withColumn("rank", rank).where(F.col("rank") <= words_per_query).select("query", "word", "idf")
+    return terms.join(document_frequencies(index), "word").select("query", "word", idf.alias("idf"))
 
 
 def _ranges(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +153,7 @@ class _Shard:
         self.ids, lengths, self.words, starts, places, counts = (
             np.frombuffer(row.column(name)[0].as_buffer(), kind) for name, kind in kinds.items()
         )
-        self.places = places.astype(np.int64)
+        self.places, self.starts = places.astype(np.int64), starts.astype(np.int64)
         self.scores = (K1 + 1) * counts / (counts + K1 * (1 - B + B * lengths / mean_length)[self.places])
         window = self.places // WINDOW
         new = np.append(True, window[1:] != window[:-1])[: len(window)]
@@ -169,6 +178,49 @@ class _Shard:
             docs, scores = _top(np.append(docs, more[0]), np.append(scores, more[1]), k)
         return docs, scores
 
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's row in the matrix of common words, or -1, and the matrix: their scores in every document."""
+        held = np.diff(self.starts)
+        chosen = np.argsort(-held, kind="stable")[:COMMON_WORDS]
+        chosen = chosen[held[chosen] * COMMON >= len(self.ids)]
+        row = np.full(len(self.words), -1)
+        row[chosen] = np.arange(len(chosen))
+        postings, sizes = _ranges(self.starts[chosen], self.starts[chosen + 1])
+        matrix = np.zeros((len(chosen), len(self.ids)), np.float32)
+        matrix[np.repeat(np.arange(len(chosen)), sizes), self.places[postings]] = self.scores[postings]
+        return row, matrix
+
+    @cached_property
+    def texts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The postings by document: where each one's begin, their words and their scores."""
+        order = np.argsort(self.places.astype(np.uint16), kind="stable")
+        begins = np.append(0, np.cumsum(np.bincount(self.places, minlength=len(self.ids))))
+        return begins, np.repeat(np.arange(len(self.words)), np.diff(self.starts))[order], self.scores[order]
+
+    def best_of_long(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The same as ``best`` for each of several queries, given as words and idf."""
+        (row, matrix), (begins, held, scores) = self.common, self.texts
+        factors = np.zeros((len(queries), len(matrix)), np.float32)
+        for factor, (words, idf) in zip(factors, queries):
+            known = row[words] >= 0
+            factor[row[words[known]]] = idf[known]
+        # Twice the most that sums of so many positive products can be off in single precision, and as much again.
+        room = 1 - (len(matrix) + 8) * 2.0**-22
+        weight, found = np.zeros(len(self.words)), []
+        for rough, (words, idf) in zip(factors @ matrix, queries):
+            rare = row[words] < 0
+            postings, sizes = _ranges(self.starts[words[rare]], self.starts[words[rare] + 1])
+            near = rough + np.bincount(self.places[postings], self.scores[postings] * np.repeat(idf[rare], sizes), len(self.ids))
+            least = np.partition(near, -k)[-k] * room if len(near) > k else 0
+            docs = np.flatnonzero((near >= least) & (near > 0))
+            weight[words] = idf
+            entries, sizes = _ranges(begins[docs], begins[docs + 1])
+            exact = np.bincount(np.repeat(np.arange(len(docs)), sizes), scores[entries] * weight[held[entries]], len(docs))
+            weight[words] = 0
+            found.append(_top(docs, exact, k))
+        return found
+
     def _read(self, blocks: np.ndarray, factor: np.ndarray, chosen: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         blocks = blocks[chosen]
         postings, sizes = _ranges(self.begins[blocks], self.begins[blocks + 1])
@@ -223,7 +275,13 @@ def _search_shard(
     found = np.flatnonzero(at < len(held.words))
     found = found[held.words[at[found]] == word[found]]
     edges = np.flatnonzero(np.append(True, np.diff(query[found]) != 0)[: len(found)])
-    hits = [held.best(at[found[a:b]], idf[found[a:b]], k) for a, b in zip(edges, np.append(edges[1:], len(found)))]
+    asks = [(at[found[a:b]], idf[found[a:b]]) for a, b in zip(edges, np.append(edges[1:], len(found)))]
+    hits = [None if len(words) > LONG else held.best(words, factors, k) for words, factors in asks]
+    long = [i for i, hit in enumerate(hits) if hit is None]
+    for start in range(0, len(long), TOGETHER):
+        some = long[start : start + TOGETHER]
+        for i, hit in zip(some, held.best_of_long([asks[i] for i in some], k)):
+            hits[i] = hit
     docs, scores = (np.concatenate(part) for part in zip((np.empty(0, np.int64), np.empty(0)), *hits))
     asked = np.repeat(query[found[edges]], [len(part) for part, _ in hits])
     return pa.RecordBatch.from_arrays([pa.array(asked), pa.array(held.ids[docs]), pa.array(scores)], ["query", "doc_id", "score"])

@@ -7,13 +7,14 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from folio.llm.decontamination import find_contamination
 from folio.llm.katz import discounts, score_texts
 from folio.llm.language_id import fit_languages, identify_language
 from folio.llm.near_duplicates import near_duplicates
-from folio.llm.search import build_index, characteristic_words, search
+from folio.llm.search import build_index, search, text_queries
 from folio.llm.toxicity import fit_toxicity, score_toxicity
 from folio.llm.wordhash import words
 
@@ -119,17 +120,20 @@ def test_language_model_without_texts_or_anything_learned(spark):
     assert sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.train_tokens, r.score) for r in got) == [(0, 3, 0, 0, 0), (1, 1, 0, 0, 0), (1, 1, 0, 0, 0)]
 
 
-def test_search_equals_scoring_every_document(spark):
+@pytest.mark.parametrize("long", [0, 1000])
+def test_search_equals_scoring_every_document(spark, monkeypatch, long):
+    monkeypatch.setattr("folio.llm.search.LONG", long)
     rows = made_up_docs(spark)
     docs = spark.createDataFrame(rows, SCHEMA)
     index = build_index(docs)
-    queries = characteristic_words(docs.where("doc_id % 20 = 0"), index)
+    queries = text_queries(docs.where("doc_id % 20 = 0"), index)
     found = words(pa.array([r[1] for r in rows]))
     held = [Counter(found.hashes[a:b].view(np.int64).tolist()) for a, b in zip(found.bounds[:-1], found.bounds[1:])]
     sizes = np.diff(found.bounds)
     wanted = {}
     for q in queries.collect():
         wanted.setdefault(q["query"], {})[q["word"]] = q["idf"]
+    assert {i: set(terms) for i, terms in wanted.items()} == {i: set(h) for i, h in enumerate(held) if i % 20 == 0 and h}
     got = {}
     for r in search(index, queries, 5).orderBy("query", "rank").collect():
         got.setdefault(r["query"], []).append(round(r["score"], 9))
@@ -180,7 +184,7 @@ def test_toxicity_on_held_out_texts(spark):
 def test_search_in_blocks_of_queries_equals_one_block(spark, monkeypatch):
     docs = spark.createDataFrame(made_up_docs(spark, 300), SCHEMA).repartition(3)
     index = build_index(docs)
-    queries = characteristic_words(docs.where("doc_id % 20 = 0"), index)
+    queries = text_queries(docs.where("doc_id % 20 = 0"), index)
     whole = sorted(search(index, queries, 5).collect())
     monkeypatch.setattr("folio.llm.search.QUERY_WORDS", 40)
     assert sorted(search(index, queries, 5).collect()) == whole
@@ -189,7 +193,7 @@ def test_search_in_blocks_of_queries_equals_one_block(spark, monkeypatch):
 
 def test_search_without_documents_or_queries(spark):
     index = build_index(spark.createDataFrame([], SCHEMA))
-    queries = characteristic_words(spark.createDataFrame([(1, "one two", "aa", 0.5)], SCHEMA), index)
+    queries = text_queries(spark.createDataFrame([(1, "one two", "aa", 0.5)], SCHEMA), index)
     assert search(index, queries).count() == 0
     wordless = build_index(spark.createDataFrame([(1, None, "aa", 0.5), (2, " ", "aa", 0.5)], SCHEMA))
     unknown = spark.createDataFrame([(1, 5, 1.0)], "query long, word long, idf double")
