@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folio.llm.decontamination import find_contamination
 from folio.llm.language_id import fit_languages, identify_language
-from folio.llm.near_duplicates import near_duplicates
+from folio.llm.near_duplicates import linked_rows
 from folio.llm.packing import cut_pieces, pack_pieces
 from folio.llm.queries import PACKED_END, SEQUENCE_LENGTH
-from folio.llm.storage import stored
+from folio.llm.storage import numbered, stored
 from folio.llm.token_ids import tokenizer_path, with_token_ids
 from folio.llm.toxicity import fit_toxicity, score_toxicity
 from folio.sources.tables import read_table
@@ -33,14 +33,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near-duplicates."""
-    repeated = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs, "id")
+    repeated = linked_rows(rows.withColumnRenamed("doc_id", "key")).where("id <> first").select("id")
+    return rows.join(repeated, "id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in which no benchmark item is found."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs, "id")
+    found = find_contamination(rows, read_table(spark, sf_dir, "benchmark"), key="id").select("id").distinct()
+    return rows.join(found, "id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

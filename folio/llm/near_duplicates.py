@@ -6,7 +6,7 @@ that either has. Nothing is estimated:
 1. Shingle hashes are dealt out to all tasks, which report those found in two
    documents or more. A document with fewer than ``least`` percent of such
    shingles cannot link to any other, and most documents end here.
-2. Documents whose sets are equal are reduced to the smallest id.
+2. Documents whose sets are equal are reduced to one.
 3. Linked documents have a shingle in common among their first few in a fixed
    order, so groups of documents connected through such shingles are searched
    on their own. A group is cut into bands of similar set size; a tile holds
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.llm.components import connected_components
-from folio.llm.storage import stored
+from folio.llm.storage import numbered, stored
 from folio.llm.wordhash import mix, shingle_sets, words
 
 # Documents in a band; a tile holds two bands.
@@ -42,13 +42,14 @@ def _needed(sizes, least: int):
     return -(-sizes * least // 100)
 
 
-def shared_shingles(docs: DataFrame, key: str, text: str, size: int, least: int) -> tuple[DataFrame, DataFrame]:
+def shared_shingles(rows: DataFrame, size: int, least: int) -> tuple[DataFrame, DataFrame]:
     """Every row's ``n_shingles``, and the sorted hashes that candidates share with other rows.
 
-    The first table has ``key`` and ``n_shingles``; the second ``key``,
-    ``n_shingles`` and ``shared``, for rows in which enough shingles occur elsewhere.
+    ``rows`` has a unique ``id``, ``text`` and ``key``. The first table has
+    ``id``, ``key`` and ``n_shingles``; the second ``id``, ``n_shingles`` and
+    ``shared``, for rows in which enough shingles occur elsewhere.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def _messages(values: np.ndarray, owners: np.ndarray, by_owner: bool = False) -> pa.RecordBatch:
         """One row per receiving task, with all that it gets from here: hashes and the documents that hold them."""
@@ -121,12 +122,12 @@ def shared_shingles(docs: DataFrame, key: str, text: str, size: int, least: int)
             for start in range(0, batch.num_rows, 2000):
                 piece = batch.slice(start, 2000)
                 count = np.diff(shingle_sets(words(piece.column(1)), size).bounds)
-                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(count, pa.int64())], ["id", "n_shingles"])
+                columns = [piece.column(0), piece.column(2), pa.array(count, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "key", "n_shingles"])
 
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    counted = stored(rows.mapInArrow(sizes, "id long, n_shingles long"), "shingle-counts")
+    counted = stored(rows.select("id", "text", "key").mapInArrow(sizes, "id long, key long, n_shingles long"), "shingle-counts")
     message = "part int, hashes binary, owners binary"
-    dealt = rows.mapInArrow(deal, message).repartitionById(parts, "part").mapInArrow(repeated, message)
+    dealt = rows.select("id", "text").mapInArrow(deal, message).repartitionById(parts, "part").mapInArrow(repeated, message)
     found = dealt.repartitionById(parts, "part").mapInArrow(gathered, "id long, shared binary")
     likely = found.join(counted, "id").where(F.length("shared") * 100 >= F.col("n_shingles") * least * 8)
     return counted, likely.select("id", "n_shingles", "shared")
@@ -184,10 +185,23 @@ def near_duplicates(
 
     A text with fewer than ``size`` words is one shingle; null texts and texts
     without words have none and link to nothing, so their class is their own
-    id. ``key`` must be a non-null integer that is not repeated. Links count
-    through any number of other documents. Other columns are ignored.
+    id. Links count through any number of other documents. ``key`` is an
+    integer; every row is compared on its own, also if its id is null or
+    repeated. The class of rows that only have null ids is null. Other columns
+    are ignored.
     """
-    counted, likely = shared_shingles(docs, key, text, size, least)
+    rows = numbered(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")), "id")
+    return linked_rows(rows, size, least).select(F.col("key").alias(key), "n_shingles", "component_id")
+
+
+def linked_rows(rows: DataFrame, size: int = 5, least: int = 80) -> DataFrame:
+    """Near-duplicates by row: ``id``, ``key``, ``n_shingles``, ``component_id`` and ``first``.
+
+    ``rows`` has ``key``, ``text`` and an ``id`` as ``numbered`` gives it.
+    ``first`` is the ``id`` of the one row that stands for the class: that with
+    the smallest key.
+    """
+    counted, likely = shared_shingles(rows, size, least)
 
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -238,10 +252,13 @@ def near_duplicates(
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     links = members.groupBy("family", "lower", "upper").applyInPandas(search, "a long, b long")
-    classes = connected_components(links.union(copies))
-    return counted.join(classes.withColumnRenamed("node", "id"), "id", "left").select(
-        F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id")
-    )
+    classes = connected_components(links.union(copies)).withColumnRenamed("node", "id")
+    # A missing key comes last.
+    order = F.struct(F.col("key").isNull().alias("missing"), "key", "id")
+    leads = classes.join(counted.select("id", "key"), "id").groupBy("component").agg(F.min(order).alias("lead"))
+    named = classes.join(leads, "component").select("id", F.col("lead.key").alias("component_id"), F.col("lead.id").alias("first"))
+    own = {"component_id": F.coalesce("component_id", "key"), "first": F.coalesce("first", "id")}
+    return counted.join(named, "id", "left").withColumns(own).select("id", "key", "n_shingles", "component_id", "first")
 
 
 def _band(located: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from folio.session import new_run_dir
 
@@ -16,3 +17,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: a number that no other row has and that a row keeps however often the result is used.
+
+    Only rows that come straight from files are read in the same order each
+    time, so any other input is stored first.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.children().head()
+    if plan.nodeName() != "LogicalRelation":
+        df = stored(df, "numbered")
+    # Counted across partitions, since small numbers take less room.
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    return df.withColumn(name, place * max(1, df.rdd.getNumPartitions()) + F.spark_partition_id())
