@@ -87,17 +87,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """
     path = new_run_dir(spark, "archives")
     write_archives(plan_records(read_table(spark, folder, "pages")), path)
-    page = F.split("record_id", ":")[2].cast("long")
     found = reassemble(read_records(spark, path)).select(
-        page.alias("page_id"),
+        "record_id",
+        "page_id",
         F.length("payload").cast("long").alias("own_bytes"),
         F.coalesce(F.sha1("payload"), "digest").alias("payload_digest"),
         F.col("kind").alias("record_type"),
-        F.split("refers_to", ":")[2].cast("long").alias("refers_to"),
+        F.col("refers_to").alias("record_there"),
     )
     found = stored(found, "archived-pages")
-    sizes = found.where("own_bytes is not null").select(F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("there"))
-    return found.join(sizes, "refers_to", "left").select(
+    sizes = found.where("own_bytes is not null").select(
+        F.col("record_id").alias("record_there"), F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("there")
+    )
+    return found.join(sizes, "record_there", "left").select(
         "page_id", F.coalesce("own_bytes", "there").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
     )
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm.storage import stored
+from folio.llm.storage import numbered, stored
 
 RECORD_END = "\r\n\r\n"
 # Smaller payloads are stored again rather than referred to.
@@ -30,25 +30,28 @@ _DATE = "1970-01-01T00:00:00Z"
 
 
 def plan_records(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
-    """Decide each page's record: ``page_id``, ``url``, ``html``, ``digest`` and ``refers_to``.
-
-    Of payloads with equal digests and at least LEAST_SHARED bytes, the one
-    with the largest id is archived and the others refer to it; ``refers_to``
-    is null for archived pages. Null html is an empty payload. Only ids and
-    digests are grouped, so many copies of one page do not gather in a task.
+    """Decide each page's record: ``record``, ``page_id``, ``url``, ``html``, ``digest`` and ``refers_to``.
+
+    ``record`` is a number of its own for every row, so ``page_id`` may be null
+    or repeated. Of payloads with equal digests and at least LEAST_SHARED
+    bytes, the one with the largest page id is archived and the others refer to
+    its record; ``refers_to`` is null for archived pages. Null html is an empty
+    payload. Only ids and digests are grouped, so many copies of one page do not
+    gather in a task.
     """
-    rows = pages.select(
-        F.col(key).cast("long").alias("page_id"), F.coalesce(url, F.lit("")).alias("url"), F.coalesce(html, F.lit("")).alias("html")
-    ).withColumn("digest", F.sha1(F.col("html").cast("binary")))
+    rows = numbered(pages.select(F.col(key).cast("long").alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html")), "record")
+    rows = rows.withColumns({"url": F.coalesce("url", F.lit("")), "html": F.coalesce("html", F.lit(""))})
+    rows = rows.withColumn("digest", F.sha1(F.col("html").cast("binary")))
     long = rows.where(F.octet_length("html") >= LEAST_SHARED)
-    kept = long.groupBy("digest").agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
-    other = long.select("page_id", "digest").join(kept, "digest").where("page_id < kept")
+    largest = F.max(F.struct("page_id", "record"))["record"]
+    kept = long.groupBy("digest").agg(largest.alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
+    other = long.select("record", "digest").join(kept, "digest").where("record <> kept")
     # Written first, so that Spark knows its size and moves the pages only if there are many copies.
-    return rows.join(stored(other.select("page_id", F.col("kept").alias("refers_to")), "copies"), "page_id", "left")
+    return rows.join(stored(other.select("record", F.col("kept").alias("refers_to")), "copies"), "record", "left")
 
 
-def _record_id(page: Column, segment: Column | int) -> Column:
-    return F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(":"), F.lit(segment).cast("string"), F.lit(">"))
+def _record_id(record: Column, segment: Column | int) -> Column:
+    return F.concat(F.lit("<urn:record:"), record.cast("string"), F.lit(":"), F.lit(segment).cast("string"), F.lit(">"))
 
 
 def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,6 +68,7 @@ def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cuts = range(0, len(whole), SEGMENT)
             yield pa.RecordBatch.from_pydict(
                 {
+                    "record": part.column("record").take(pa.array([0] * len(cuts))),
                     "page_id": part.column("page_id").take(pa.array([0] * len(cuts))),
                     "url": part.column("url").take(pa.array([0] * len(cuts))),
                     "digest": part.column("digest").take(pa.array([0] * len(cuts))),
@@ -79,8 +83,8 @@ def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def write_archives(records: DataFrame, path: str) -> None:
     """Write planned records as WARC files under ``path``."""
-    fields = "page_id long, url string, digest string, refers_to long, segment int, segments int, total long, block binary"
-    parts = records.select("page_id", "url", "html", "digest", "refers_to").mapInArrow(_chunked, fields)
+    fields = "record long, page_id long, url string, digest string, refers_to long, segment int, segments int, total long, block binary"
+    parts = records.select("record", "page_id", "url", "html", "digest", "refers_to").mapInArrow(_chunked, fields)
     revisit, more, cut = F.col("refers_to").isNotNull(), F.col("segment") > 1, F.col("segments") > 1
     last = cut & (F.col("segment") == F.col("segments"))
 
@@ -94,14 +98,15 @@ def write_archives(records: DataFrame, path: str) -> None:
     head = F.concat(
         F.lit("WARC/1.1"),
         line("WARC-Type", kind),
-        line("WARC-Record-ID", _record_id(F.col("page_id"), F.col("segment"))),
+        line("WARC-Record-ID", _record_id(F.col("record"), F.col("segment"))),
+        line("Page-ID", F.col("page_id").cast("string"), ~more & F.col("page_id").isNotNull()),
         line("WARC-Date", F.lit(_DATE)),
         line("WARC-Target-URI", target),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest")), ~more),
         line("WARC-Refers-To", _record_id(F.col("refers_to"), 1), revisit),
         line("WARC-Profile", F.lit(PROFILE), revisit),
         line("WARC-Segment-Number", F.col("segment").cast("string"), cut),
-        line("WARC-Segment-Origin-ID", _record_id(F.col("page_id"), 1), more),
+        line("WARC-Segment-Origin-ID", _record_id(F.col("record"), 1), more),
         line("WARC-Segment-Total-Length", F.col("total").cast("string"), last),
         line("Content-Type", F.lit("application/http;msgtype=response"), ~more),
         line("Content-Length", F.length("block").cast("string")),
@@ -113,8 +118,9 @@ def write_archives(records: DataFrame, path: str) -> None:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of WARC files: ``record_id``, ``kind``, ``digest``, ``refers_to``, ``origin``, ``segment``, ``total``, ``block``.
+    """The records of WARC files: ``record_id``, ``page_id``, ``kind``, ``digest``, ``refers_to``, ``origin``, ``segment``, ``total``, ``block``.
 
+    ``page_id`` is null in continuations and where the page had none.
     ``origin`` is the record's own id unless it continues another one, and
     ``total`` is null where the record does not state it.
     """
@@ -133,10 +139,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                     length, own = int(named["content-length"]), named["warc-record-id"]
                     block = bytes(data[found.end() : found.end() + length])
                     at = found.end() + length + len(RECORD_END)
+                    page = named.get("page-id")
                     digest, total = named.get("warc-payload-digest", ""), named.get("warc-segment-total-length")
                     out.append(
                         {
                             "record_id": own,
+                            "page_id": page and int(page),
                             "kind": named["warc-type"],
                             "digest": digest.removeprefix("sha1:") or None,
                             "refers_to": named.get("warc-refers-to"),
@@ -154,14 +162,16 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(out, _RECORD)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
-    schema = "record_id string, kind string, digest string, refers_to string, origin string, segment int, total long, block binary"
+    schema = "record_id string, page_id long, kind string, digest string, refers_to string, origin string, segment int, total long, block binary"
     return files.mapInArrow(parse, schema)
 
 
 _HEAD = re.compile(rb"WARC/1\.[01]\r\n(.*?)\r\n\r\n", re.DOTALL)
 _RECORD = pa.schema(
     [
-        *((name, pa.string()) for name in ("record_id", "kind", "digest", "refers_to", "origin")),
+        ("record_id", pa.string()),
+        ("page_id", pa.int64()),
+        *((name, pa.string()) for name in ("kind", "digest", "refers_to", "origin")),
         ("segment", pa.int32()),
         ("total", pa.int64()),
         ("block", pa.binary()),
@@ -188,7 +198,7 @@ def decode_payload(response: bytes) -> bytes:
 
 
 def reassemble(records: DataFrame) -> DataFrame:
-    """Put segments together: ``record_id``, ``kind``, ``digest``, ``refers_to`` and ``payload``, a row per page.
+    """Put segments together: ``record_id``, ``page_id``, ``kind``, ``digest``, ``refers_to`` and ``payload``, a row per page.
 
     Continuations are ordered by segment number. A record with a missing
     segment, or whose length differs from the stated total, raises an error.
@@ -200,7 +210,7 @@ def reassemble(records: DataFrame) -> DataFrame:
     pieces = numbered.where(cut).groupBy("origin").agg(
         F.array_sort(F.collect_list(F.struct("segment", "block"))).alias("parts"),
         F.max("total").alias("total"),
-        *(F.max_by(c, -F.col("segment")).alias(c) for c in ("kind", "digest", "refers_to")),
+        *(F.max_by(c, -F.col("segment")).alias(c) for c in ("page_id", "kind", "digest", "refers_to")),
     )
     numbers = F.transform("parts", lambda p: p["segment"])
     joined = F.aggregate("parts", F.lit(b""), lambda whole, p: F.concat(whole, p["block"]))
@@ -212,15 +222,15 @@ def reassemble(records: DataFrame) -> DataFrame:
             F.col("block"),
         ).otherwise(F.raise_error(F.concat(F.lit("incomplete segments of "), F.col("origin")))),
     )
-    columns = ["record_id", "kind", "digest", "refers_to", "block"]
+    columns = ["record_id", "page_id", "kind", "digest", "refers_to", "block"]
     every = numbered.where(~cut).select(columns).union(whole.withColumnRenamed("origin", "record_id").select(columns))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kinds, blocks = batch.column(1).to_pylist(), batch.column(4)
+            kinds, blocks = batch.column(2).to_pylist(), batch.column(5)
             bodies = [None if k == "revisit" else decode_payload(b.as_py()) for k, b in zip(kinds, blocks)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:4], pa.array(bodies, pa.binary())], [*columns[:4], "payload"]
+                [*batch.columns[:5], pa.array(bodies, pa.binary())], [*columns[:5], "payload"]
             )
 
-    return every.mapInArrow(decode, "record_id string, kind string, digest string, refers_to string, payload binary")
+    return every.mapInArrow(decode, "record_id string, page_id long, kind string, digest string, refers_to string, payload binary")
