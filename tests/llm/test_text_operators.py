@@ -10,11 +10,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_contaminated, drop_near_duplicates
 from folio.llm.decontamination import find_contamination
 from folio.llm.katz import discounts, score_texts
 from folio.llm.language_id import fit_languages, identify_language
 from folio.llm.near_duplicates import near_duplicates
 from folio.llm.search import build_index, search, text_queries
+from folio.llm.storage import stored
 from folio.llm.toxicity import fit_toxicity, score_toxicity
 from folio.llm.wordhash import words
 
@@ -62,6 +64,18 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_near_duplicates_with_missing_and_repeated_ids(spark):
+    passage, rest, other, third = (" ".join(f"{c}{k}" for k in range(40)) for c in "prot")
+    # The repeated row shares only a passage with document 3.
+    rows = [(5, f"{passage} {rest}"), (5, f"{passage} {rest}"), (3, f"{passage} {other}"), (7, third), (None, third)]
+    rows += [(None, "all alone"), (None, "two of a kind"), (None, "two of a kind"), (9, rest), (9, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter((r.doc_id, r.component_id) for r in near_duplicates(docs).collect())
+    assert got == {(5, 5): 2, (3, 3): 1, (7, 7): 1, (None, 7): 1, (None, None): 3, (9, 9): 2}
+    kept = Counter(tuple(r) for r in drop_near_duplicates(spark, stored(docs, "docs"), "").collect())
+    assert kept == Counter({row: 1 for row in rows if row != (None, third)})
+
+
 def katz_by_hand(texts):
     """Word and pair probabilities from plain dictionaries: returns P(word), P(word | history) and the unseen words' share."""
     tokens = [[*split(t), "</s>"] for t in texts]
@@ -155,6 +169,13 @@ def test_benchmark_items_are_found_inside_documents(spark):
     assert find_contamination(docs, items.limit(0)).count() == 0
 
 
+def test_contaminated_documents_without_an_id_are_dropped(spark, scratch):
+    item = " ".join(f"word{k}" for k in range(30))
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(scratch + "/benchmark.parquet")
+    docs = spark.createDataFrame([(None, item), (None, "clean"), (4, item), (4, "clean too")], "doc_id long, text string")
+    assert {r.text for r in drop_contaminated(spark, docs, scratch).collect()} == {"clean", "clean too"}
+
+
 def test_languages_and_rejection(spark):
     # Two made-up languages with different syllables.
     r = np.random.default_rng(5)
