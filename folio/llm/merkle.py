@@ -86,12 +86,11 @@ class Trees:
 
 
 def grow(leaves: DataFrame) -> Trees:
-    """Trees over leaves ``tree``, ``position`` (from 0 without gaps), ``node`` and ``row`` (carried along)."""
-    sizes = leaves.groupBy("tree").agg(F.count("*").alias("_n"))
-    depth = sum(((F.col("_n") > ARITY**t).cast("int") for t in range(40)), F.lit(0)).alias("depth")
-    level = leaves.join(sizes.select("tree", depth), "tree")
+    """Trees over leaves ``tree``, ``position`` (from 0 without gaps), ``size`` (of the tree), ``node`` and ``row`` (carried along)."""
+    depth = sum(((F.col("size") > ARITY**t).cast("int") for t in range(40)), F.lit(0))
+    level = leaves.withColumn("depth", depth)
     levels, roots, base = [level], [], 0
-    deepest = sizes.agg(F.max(depth)).first()[0] or 0
+    deepest = level.agg(F.max("depth")).first()[0] or 0
     while True:
         top = F.element_at(F.element_at("levels", -1), 1)
         tops = stored(_subtrees(level, base).select("tree", F.col("subtree").alias("position"), top.alias("node"), "depth"), "nodes")
@@ -163,11 +162,10 @@ def audit_copy(rows: DataFrame, fields: list[str], received: dict[str, str], gro
     )
     # Written before it is dealt out by ranges, which reads its input twice.
     placed = ranked(stored(leaves, "leaves"), "tree", ["key", "node"])
-    trees = grow(placed.select("tree", "position", "node", F.struct("key", "row").alias("row")))
+    trees = grow(placed.select("tree", "position", "size", "node", F.struct("key", "row").alias("row")))
 
     groups = trees.roots.select(F.lit("").alias("tree"), F.col("tree").alias("row"), "node")
-    groups = ranked(groups, "tree", ["row"]).select("tree", "position", "node", "row")
-    whole = grow(groups)
+    whole = grow(ranked(groups, "tree", ["row"]))
     nothing = F.array().cast("array<struct<left:string,right:string>>")
     ends = whole.roots.select("tree", "depth", nothing.alias("path"), F.struct(F.lit("").alias("subroot"), F.col("node").alias("root")).alias("top"))
     subroots = prove(whole, ends).select(

@@ -17,6 +17,7 @@ from folio.llm.language_id import fit_languages, identify_language
 from folio.llm.near_duplicates import near_duplicates
 from folio.llm.packing import cut_pieces, pack_pieces
 from folio.llm.search import build_index, search, text_queries
+from folio.llm.secret_scan import find_secrets, secret_report
 from folio.llm.simple8b import read_token_files, write_token_files
 from folio.llm.storage import stored
 from folio.llm.token_ids import id_encoder, tokenizer_path, with_token_ids
@@ -118,3 +119,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     index = build_index(docs)
     return search(index, text_queries(docs.where("doc_id % 20 = 0"), index))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds credentials, among them parts that only count together."""
+    return secret_report(find_secrets(read_table(spark, folder, "documents")))

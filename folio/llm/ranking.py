@@ -11,8 +11,8 @@ from folio.llm.storage import stored
 ROW_BITS = 33
 
 
-def ranked(rows: DataFrame, group: str, order: list[str], name: str = "position") -> DataFrame:
-    """Add ``name``: each row's place from 0 in its group, in the order of the columns ``order``.
+def ranked(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """Add ``position``, each row's place from 0 in its group in the order of the columns ``order``, and the group's ``size``.
 
     Rows are dealt out by ranges of group and order and written once, so a
     group that holds most rows is spread over many tasks. Only the number of
@@ -24,5 +24,7 @@ def ranked(rows: DataFrame, group: str, order: list[str], name: str = "position"
     kept = kept.withColumn("_part", F.shiftright("_row", ROW_BITS))
     runs = kept.groupBy(group, "_part").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).drop("_first", "_n")
-    return kept.join(runs, [group, "_part"]).withColumn(name, F.col("_row") + F.col("_start")).drop("_row", "_part", "_start")
+    start = F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")
+    runs = runs.select(group, "_part", start.alias("_start"), F.sum("_n").over(Window.partitionBy(group)).alias("size"))
+    placed = kept.join(runs, [group, "_part"])
+    return placed.select(*rows.columns, (F.col("_row") + F.col("_start")).alias("position"), "size")
