@@ -8,13 +8,14 @@ The rest is laid out in sequences of token ids.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folio.llm.decontamination import find_contamination
 from folio.llm.language_id import fit_languages, identify_language
 from folio.llm.near_duplicates import linked_rows
 from folio.llm.packing import cut_pieces, pack_pieces
 from folio.llm.queries import PACKED_END, SEQUENCE_LENGTH
-from folio.llm.storage import numbered, stored
+from folio.llm.storage import free_name, numbered, stored
 from folio.llm.token_ids import tokenizer_path, with_token_ids
 from folio.llm.toxicity import fit_toxicity, score_toxicity
 from folio.sources.tables import read_table
@@ -33,16 +34,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near-duplicates."""
-    rows = numbered(docs, "id")
-    repeated = linked_rows(rows.withColumnRenamed("doc_id", "key")).where("id <> first").select("id")
-    return rows.join(repeated, "id", "left_anti").select(docs.columns)
+    row = free_name(docs)
+    rows = numbered(docs, row)
+    compared = rows.select(F.col(row).alias("id"), F.col("doc_id").alias("key"), "text")
+    repeated = linked_rows(compared).where("id <> first").select(F.col("id").alias(row))
+    return rows.join(repeated, row, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in which no benchmark item is found."""
-    rows = numbered(docs, "id")
-    found = find_contamination(rows, read_table(spark, sf_dir, "benchmark"), key="id").select("id").distinct()
-    return rows.join(found, "id", "left_anti").select(docs.columns)
+    row = free_name(docs)
+    rows = numbered(docs, row)
+    found = find_contamination(rows.select(row, "text"), read_table(spark, sf_dir, "benchmark"), key=row)
+    return rows.join(found.select(row).distinct(), row, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

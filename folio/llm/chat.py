@@ -98,18 +98,24 @@ def cheapest_states(blocks: list[np.ndarray]) -> list[int]:
     return states[::-1]
 
 
+def _safe(text: str) -> str:
+    """The text without anything that reads as a role mark, so no turn can pretend to be another one."""
+    return text.replace("<|", "<\\|")
+
+
 def _render(role: str, text: str) -> str:
-    return f"<|{role}|>\n{text}\n"
+    return f"<|{role}|>\n{_safe(text)}\n"
 
 
 def format_conversations(
     turns: DataFrame, key: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text"
 ) -> DataFrame:
-    """Return ``conv_id``, ``turn``, ``position``, ``action``, ``repaired_role`` and ``rendered``, a row per turn.
+    r"""Return ``conv_id``, ``turn``, ``position``, ``action``, ``repaired_role`` and ``rendered``, a row per turn.
 
     Joined in the order of ``turn`` and ``position``, the ``rendered`` parts of a conversation
     are its training text: each turn as ``<|role|>``, a line end, the text and
-    a line end; a merged turn continues the one before on a new line. Empty
+    a line end; a merged turn continues the one before on a new line. ``<|`` in
+    a text becomes ``<\|``, so that only turns open turns. Empty
     turns inserted before a turn, or at the conversation's end, are part of
     that turn's ``rendered``. Roles are compared without case and outer
     spaces; an unknown or null role can take any place at the cost of a
@@ -150,7 +156,7 @@ def format_conversations(
         head = part.iloc[0]
         steps = repair_block([ROLES.get(r) for r in part["role"]], int(head["first"]), int(head["last"]))
         texts = [
-            "".join(_render(NAMES[i], "") for i in inserted) + (f"{text}\n" if action == "merge" else _render(NAMES[state], text))
+            "".join(_render(NAMES[i], "") for i in inserted) + (f"{_safe(text)}\n" if action == "merge" else _render(NAMES[state], text))
             for text, (state, action, inserted) in zip(part["text"], steps)
         ]
         if head["closing"]:

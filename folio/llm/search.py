@@ -24,10 +24,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.llm.storage import stored
+from folio.llm.storage import MISSING, stored
 from folio.llm.wordhash import words
 from folio.session import new_run_dir
 
@@ -35,7 +35,7 @@ K1, B = 1.2, 0.75
 # Documents in a window; a word's postings in it are one block. PROBE windows are read first.
 WINDOW, PROBE = 64, 8
 # A shard ends at so many documents, or at the document that brings its texts to so many bytes.
-SHARD, SHARD_BYTES = 1 << 14, 1 << 25
+SHARD, SHARD_BYTES = 1 << 13, 1 << 24
 # Queries with more words are scored by matrix products, so many at once.
 LONG, TOGETHER = 64, 256
 # Common words are in one of so many documents at least; a shard's matrix holds so many words at most.
@@ -68,6 +68,10 @@ def _counted(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return rows[at], hashes[at], np.diff(np.append(at, len(rows))), np.diff(found.bounds)
 
 
+def _present(key: str) -> Column:
+    return F.coalesce(F.col(key).cast("long"), F.lit(MISSING))
+
+
 def _cuts(texts: pa.Array) -> list[int]:
     """Where the shards of a batch begin and end."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -79,7 +83,11 @@ def _cuts(texts: pa.Array) -> list[int]:
 
 
 def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Index:
-    """Index every document. ``key`` must be a non-null integer that is not repeated; null texts hold no word."""
+    """Index every document under its integer ``key``.
+
+    Null texts hold no word. Rows with equal or null keys are documents of
+    their own, found under the same or a null id.
+    """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -101,7 +109,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Ind
                 yield pa.RecordBatch.from_pydict(totals | {name: [a.tobytes()] for name, a in arrays.items()})
 
     fields = "documents long, total long, ids binary, lengths binary, words binary, starts binary, places binary, counts binary"
-    index = stored(docs.select(F.col(key).cast("long"), text).mapInArrow(shards, fields), "index-shards")
+    index = stored(docs.select(_present(key), text).mapInArrow(shards, fields), "index-shards")
     documents, total = index.agg(F.coalesce(F.sum("documents"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
     return Index(index, documents, total / max(1, documents) or 1.0)
 
@@ -134,7 +142,7 @@ def text_queries(docs: DataFrame, index: Index, key: str = "doc_id", text: str =
             rows, hashes, _, _ = _counted(batch.column(1))
             yield pa.RecordBatch.from_pydict({"query": batch.column(0).take(pa.array(rows)), "word": hashes})
 
-    terms = docs.select(F.col(key).cast("long"), text).mapInArrow(split, "query long, word long").distinct()
+    terms = docs.select(_present(key), text).mapInArrow(split, "query long, word long").distinct()
     idf = F.log(1 + (index.documents - F.col("held") + 0.5) / (F.col("held") + 0.5))
     return terms.join(document_frequencies(index), "word").select("query", "word", idf.alias("idf"))
 
@@ -263,7 +271,8 @@ def search(index: Index, queries: DataFrame, k: int = 10) -> DataFrame:
         hits = hits.withColumn("rank", best).where(F.col("rank") <= k).select("query", "rank", "doc_id", "score")
         hits.write.mode("append").parquet(path)
         sent.destroy()
-    return spark.read.schema("query long, rank int, doc_id long, score double").parquet(path)
+    hits = spark.read.schema("query long, rank int, doc_id long, score double").parquet(path)
+    return hits.withColumns({c: F.when(F.col(c) != MISSING, F.col(c)) for c in ("query", "doc_id")})
 
 
 def _search_shard(

@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from folio.llm.storage import MISSING
+
 BLOCK = 1024
 MAGIC = int.from_bytes(b"TOKENS8B", "little")
 MARKER = "\n#8B-END\n"[:8]
@@ -131,8 +133,8 @@ def write_token_files(
 
     Each task calls ``to_ids`` once for its function from a text to its ids
     (little-endian, 32 bits). Documents are written in the row order of
-    ``docs``; sort it first for a global order. ``key`` must be a non-null
-    integer. An empty input writes no section.
+    ``docs``; sort it first for a global order. ``key`` is an integer and may
+    be null or repeated. An empty input writes no section.
     """
 
     def sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +152,7 @@ def write_token_files(
             yield pa.RecordBatch.from_pydict({"value": [_section(docs, parts)]})
 
     # The text writer puts the bytes of a string into the file as they are, with Spark's commit protocol.
-    packed = docs.select(F.col(key).cast("long"), text).mapInArrow(sections, "value binary")
+    packed = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(MISSING)), text).mapInArrow(sections, "value binary")
     packed.select(F.col("value").cast("string")).write.option("lineSep", MARKER).text(path)
 
 
@@ -202,4 +204,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         "file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before")
     )
     found = files.mapInArrow(documents, "file string, doc_id long, start long, ids binary")
-    return found.join(F.broadcast(offsets), "file").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")
+    doc_id = F.when(F.col("doc_id") != MISSING, F.col("doc_id")).alias("doc_id")
+    return found.join(F.broadcast(offsets), "file").select(doc_id, (F.col("start") + F.col("before")).alias("start"), "ids")

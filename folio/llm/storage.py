@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from folio.session import new_run_dir
 
+# Stands for a missing id in arrays of numbers.
+MISSING = -(1 << 63)
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back.
@@ -19,6 +22,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame) -> str:
+    """A column name that ``df`` does not have."""
+    taken, name = {c.lower() for c in df.columns}, "_row"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def numbered(df: DataFrame, name: str) -> DataFrame:
     """Add ``name``: a number that no other row has and that a row keeps however often the result is used.
 

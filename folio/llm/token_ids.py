@@ -75,7 +75,8 @@ class _WordIds(dict):
         """The tokenizer's own steps, called one by one: that skips the offsets that a full encoding keeps."""
         if not word.isalpha():
             stem = word.rstrip(string.punctuation)
-            if stem and stem != word and stem[-1].isalpha():
+            # The last letter must stay one, or what becomes of it joins the punctuation.
+            if stem and stem != word and ord(stem[-1]) in self.letters:
                 return self[stem] + self[word[len(stem) :]]
             return self.encode(word)
         if max(word) >= chr(LATIN_END) or any(c in word for c in self.odd):
@@ -106,7 +107,15 @@ def encoder(path: str) -> Callable[[str], bytes]:
         if not _splits_at_space(json.load(file)):
             return whole
     words = _WordIds(tokenizer, whole)
-    return lambda text: b"".join(map(words.__getitem__, text.replace("\n", " ").split(" ")))
+    # Special tokens are found in the text as it is, before it is split.
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+    def by_word(text: str) -> bytes:
+        if any(token in text for token in special):
+            return whole(text)
+        return b"".join(map(words.__getitem__, text.replace("\n", " ").split(" ")))
+
+    return by_word
 
 
 def id_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[], Callable[[str | None], bytes]]:

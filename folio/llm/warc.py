@@ -120,7 +120,8 @@ def write_archives(records: DataFrame, path: str) -> None:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of WARC files: ``record_id``, ``page_id``, ``kind``, ``digest``, ``refers_to``, ``origin``, ``segment``, ``total``, ``block``.
 
-    ``page_id`` is null in continuations and where the page had none.
+    ``page_id`` is null in continuations and where the page had none, and
+    ``segment`` in whole records.
     ``origin`` is the record's own id unless it continues another one, and
     ``total`` is null where the record does not state it.
     """
@@ -139,7 +140,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                     length, own = int(named["content-length"]), named["warc-record-id"]
                     block = bytes(data[found.end() : found.end() + length])
                     at = found.end() + length + len(RECORD_END)
-                    page = named.get("page-id")
+                    page, segment = named.get("page-id"), named.get("warc-segment-number")
                     digest, total = named.get("warc-payload-digest", ""), named.get("warc-segment-total-length")
                     out.append(
                         {
@@ -149,7 +150,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                             "digest": digest.removeprefix("sha1:") or None,
                             "refers_to": named.get("warc-refers-to"),
                             "origin": named.get("warc-segment-origin-id", own),
-                            "segment": int(named.get("warc-segment-number", 1)),
+                            "segment": segment and int(segment),
                             "total": total and int(total),
                             "block": block,
                         }
@@ -201,13 +202,12 @@ def reassemble(records: DataFrame) -> DataFrame:
     """Put segments together: ``record_id``, ``page_id``, ``kind``, ``digest``, ``refers_to`` and ``payload``, a row per page.
 
     Continuations are ordered by segment number. A record with a missing
-    segment, or whose length differs from the stated total, raises an error.
-    Whole records are not shuffled. ``payload`` is null for revisits.
+    segment, without a stated total (the last segment has it), or of another
+    length than the total raises an error. Whole records are not shuffled.
+    ``payload`` is null for revisits.
     """
-    cut = (F.col("kind") == "continuation") | F.col("total").isNotNull() | F.col("more")
-    # The first record of a split response does not say so by its kind; continuations name it.
-    numbered = records.withColumn("more", F.length("block") >= SEGMENT)
-    pieces = numbered.where(cut).groupBy("origin").agg(
+    cut = F.col("segment").isNotNull()
+    pieces = records.where(cut).groupBy("origin").agg(
         F.array_sort(F.collect_list(F.struct("segment", "block"))).alias("parts"),
         F.max("total").alias("total"),
         *(F.max_by(c, -F.col("segment")).alias(c) for c in ("page_id", "kind", "digest", "refers_to")),
@@ -218,12 +218,12 @@ def reassemble(records: DataFrame) -> DataFrame:
         "block",
         F.when(
             (numbers == F.sequence(F.lit(1), F.size("parts")))
-            & (F.length("block") == F.coalesce("total", F.length("block"))),
+            & (F.length("block") == F.col("total")),
             F.col("block"),
         ).otherwise(F.raise_error(F.concat(F.lit("incomplete segments of "), F.col("origin")))),
     )
     columns = ["record_id", "page_id", "kind", "digest", "refers_to", "block"]
-    every = numbered.where(~cut).select(columns).union(whole.withColumnRenamed("origin", "record_id").select(columns))
+    every = records.where(~cut).select(columns).union(whole.withColumnRenamed("origin", "record_id").select(columns))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -105,10 +105,11 @@ def shingle_sets(found: Words, size: int = 5) -> Words:
     hashes, bounds = found
     counts = np.diff(bounds)
     short = np.flatnonzero((counts > 0) & (counts < size))
-    joined = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
+    places = max(0, len(hashes) - size + 1)
+    joined = np.zeros(places, np.uint64)
     factors = _stream(1 << 33, size) | np.uint64(1)
     for k in range(size):
-        joined += hashes[k : len(hashes) - size + 1 + k] * factors[k]
+        joined += hashes[k : k + places] * factors[k]
     rows = found.rows[: len(joined)]
     inside = np.arange(len(joined)) + size <= bounds[1:][rows]
     few = np.array(
