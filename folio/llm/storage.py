@@ -5,23 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.session import new_run_dir
+from folio.session import stored
 
 # Stands for a missing id in arrays of numbers.
 MISSING = -(1 << 63)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back.
-
-    Everything above runs once however often the result is used, and a lost
-    executor costs only the tasks that it was running.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def free_name(df: DataFrame) -> str:
     """A column name that ``df`` does not have."""
     taken, name = {c.lower() for c in df.columns}, "_row"

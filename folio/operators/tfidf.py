@@ -17,12 +17,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.tfidf import with_term_frequency
 from folio.operators.text import remove_stop_words, split_sentences, tokenize
+from folio.session import discard, new_run_dir, stored_at
 
 VECTOR_TYPE = "array<struct<term:string,tfidf:double>>"
 
@@ -177,12 +177,12 @@ class TfidfCorpus:
     Spark evaluates only when an action asks for it.
 
     The sentence table feeds N, the document frequencies, the scores and the
-    join back to sentence texts. With ``cache=True`` it is persisted
-    (memory, spilling to disk) so the splitting and tokenizing run once;
-    blocks lost with an executor are recomputed from the lineage. Call
-    :meth:`unpersist` when done. With ``checkpoint=True`` it is instead
-    written to the folder named by ``spark.checkpoint.dir`` when the corpus
-    is built (one eager job), which cuts the lineage for long runs.
+    join back to sentence texts. With ``keep=True`` it is written once, when
+    the corpus is built, to a folder of the application in the cluster's
+    shared storage. So texts are split and tokenized once, also if executors
+    are lost, each use reads only the columns it needs, and nothing stays in
+    the executors' memory. The folder goes with the application, or earlier
+    with :meth:`discard`.
     """
 
     def __init__(
@@ -194,20 +194,17 @@ class TfidfCorpus:
         group_key: str | None = "asin",
         min_chars: int = 10,
         min_len: int = 3,
-        cache: bool = False,
-        checkpoint: bool = False,
+        keep: bool = False,
     ):
         self.doc_key = doc_key
         self.group_key = group_key
         self.keys = (doc_key, "sentence_pos")
-        keep = (doc_key,) if group_key is None else (doc_key, group_key)
-        self.features = sentence_features(docs, stop_words, text, keep, doc_key, min_chars, min_len)
-        if checkpoint:
-            # Written once to the session's checkpoint folder: the lineage is cut, so a lost
-            # executor never forces the text to be split and tokenized again.
-            self.features = self.features.checkpoint(eager=True)
-        elif cache:
-            self.features = self.features.persist(StorageLevel.MEMORY_AND_DISK)
+        columns = (doc_key,) if group_key is None else (doc_key, group_key)
+        self.features = sentence_features(docs, stop_words, text, columns, doc_key, min_chars, min_len)
+        self.folder = None
+        if keep:
+            self.folder = new_run_dir(docs.sparkSession, "sentences")
+            self.features = stored_at(self.features, self.folder)
         self.n_sentences = sentence_count(self.features)
         self.tokenized = self.features.where(F.size("tokens") > 0)
         self.doc_freq = document_frequency(self.tokenized)
@@ -225,8 +222,10 @@ class TfidfCorpus:
         reviews = self.tokenized.select(self.group_key, self.doc_key).distinct()
         return reviews.groupBy(self.group_key).agg(F.count("*").cast("bigint").alias("num_reviews"))
 
-    def unpersist(self) -> None:
-        self.features.unpersist()
+    def discard(self) -> None:
+        """Delete the kept sentence table; nothing built on this corpus can be read afterwards."""
+        if self.folder is not None:
+            discard(self.features.sparkSession, self.folder)
 
     def vectors(self) -> DataFrame:
         return sentence_vectors(self.scores, self.keys)

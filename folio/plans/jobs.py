@@ -5,8 +5,9 @@
 * :func:`tfidf_by_book` — sentence TF-IDF nested by review and by book.
 * :func:`review_features` — all three as one plan.
 
-Each returns DataFrames only; nothing runs until the caller asks for rows or
-writes them (see :mod:`folio.plans.run` for entry points that read and write
+Each returns DataFrames only. Nothing runs until the caller asks for rows or
+writes them, but for the sentence table, which is written once when its corpus
+is built (see :mod:`folio.plans.run` for entry points that read and write
 folders).
 """
 
@@ -142,11 +143,10 @@ def tfidf_by_book(
     text: str = "text",
     review_key: str = "review_id",
     book_key: str = "asin",
-    cache: bool = True,
-    checkpoint: bool = False,
+    keep: bool = True,
 ) -> TfidfCorpus:
     """Sentence TF-IDF over reviews with unique ``review_key``; see ``.by_book()``."""
-    return TfidfCorpus(reviews, stop_words, text, review_key, book_key, cache=cache, checkpoint=checkpoint)
+    return TfidfCorpus(reviews, stop_words, text, review_key, book_key, keep=keep)
 
 
 @dataclass

@@ -88,14 +88,14 @@ def cleaned_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.preprocess_reviews(spread_partitions(book_reviews(spark, folder), "review_id"))
 
 
-def review_corpus(spark: SparkSession, folder: str, cache: bool = True) -> TfidfCorpus:
-    """Sentence TF-IDF over the cleaned book_reviews; results that read the sentences once need no cache."""
-    return TfidfCorpus(cleaned_reviews(spark, folder), stop_words(spark, folder), cache=cache)
+def review_corpus(spark: SparkSession, folder: str, keep: bool = True) -> TfidfCorpus:
+    """Sentence TF-IDF over the cleaned book_reviews; results that read the sentences once need not keep them."""
+    return TfidfCorpus(cleaned_reviews(spark, folder), stop_words(spark, folder), keep=keep)
 
 
-def prepared_corpus(spark: SparkSession, folder: str, cache: bool = True) -> TfidfCorpus:
+def prepared_corpus(spark: SparkSession, folder: str, keep: bool = True) -> TfidfCorpus:
     """Sentence TF-IDF over prepared_reviews (job 3's input)."""
-    return TfidfCorpus(prepared_reviews(spark, folder), stop_words(spark, folder), cache=cache)
+    return TfidfCorpus(prepared_reviews(spark, folder), stop_words(spark, folder), keep=keep)
 
 
 def book_sample(spark: SparkSession, folder: str, target: int = TARGET) -> jobs.BookSample:
@@ -211,18 +211,18 @@ def drop_tokenless_sentences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentence_features(spark: SparkSession, folder: str) -> DataFrame:
-    return review_corpus(spark, folder, cache=False).features
+    return review_corpus(spark, folder, keep=False).features
 
 
 # ---------------------------------------------------------------- TF-IDF stages
 
 
 def term_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    return review_corpus(spark, folder, cache=False).tf.select("review_id", "sentence_pos", "term", "tf")
+    return review_corpus(spark, folder, keep=False).tf.select("review_id", "sentence_pos", "term", "tf")
 
 
 def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    return review_corpus(spark, folder, cache=False).doc_freq
+    return review_corpus(spark, folder, keep=False).doc_freq
 
 
 def inverse_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +258,7 @@ def flatten_book_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_sentence_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     docs = spread_partitions(read_table(spark, folder, "documents").select("doc_id", "text"), "doc_id")
-    corpus = TfidfCorpus(docs, stop_words(spark, folder), "text", "doc_id", None, cache=True)
+    corpus = TfidfCorpus(docs, stop_words(spark, folder), "text", "doc_id", None, keep=True)
     return corpus.scores.select("doc_id", "sentence_pos", "term", "tfidf")
 
 
@@ -323,7 +323,7 @@ def reviews_per_book_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vectorized_reviews_per_book_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.vectorized_reviews_per_book_stats(prepared_corpus(spark, folder, cache=False).tokenized_books())
+    return reports.vectorized_reviews_per_book_stats(prepared_corpus(spark, folder, keep=False).tokenized_books())
 
 
 def corpus_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,15 +333,15 @@ def corpus_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokens_per_sentence_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.tokens_per_sentence_stats(prepared_corpus(spark, folder, cache=False).tokenized)
+    return reports.tokens_per_sentence_stats(prepared_corpus(spark, folder, keep=False).tokenized)
 
 
 def sentences_per_review_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sentences_per_review_stats(prepared_corpus(spark, folder, cache=False).tokenized)
+    return reports.sentences_per_review_stats(prepared_corpus(spark, folder, keep=False).tokenized)
 
 
 def preview_books(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.preview_books(prepared_corpus(spark, folder, cache=False).tokenized_books(), 3)
+    return reports.preview_books(prepared_corpus(spark, folder, keep=False).tokenized_books(), 3)
 
 
 # ---------------------------------------------------------------- summaries
@@ -359,11 +359,11 @@ def key_sentences_per_book(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_vocabulary_size(review_corpus(spark, folder, cache=False).features)
+    return approx.approx_vocabulary_size(review_corpus(spark, folder, keep=False).features)
 
 
 def approx_top_terms_by_df(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.top_terms_by_df(review_corpus(spark, folder, cache=False).doc_freq, 20)
+    return approx.top_terms_by_df(review_corpus(spark, folder, keep=False).doc_freq, 20)
 
 
 def approx_text_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,19 +107,16 @@ def run_tfidf_by_book(
     input_format: str = "json",
     output_format: str = "json",
     single_file: bool = False,
-    checkpoint: bool = False,
 ) -> dict:
     """Job 3: sentence TF-IDF over cleaned reviews, nested by review and book.
 
     Input without a ``review_id`` gets one per row.
-    ``checkpoint=True`` writes the sentence table to ``spark.checkpoint.dir``
-    once instead of caching it (see :class:`folio.operators.tfidf.TfidfCorpus`).
     """
     reader = spark.read.schema(CLEANED_SCHEMA)
     reviews = reader.json(input_path) if input_format == "json" else reader.parquet(input_path)
     reviews = spread_partitions(with_review_ids(reviews), "review_id")
     words = load_stop_words(spark, stop_words_path)
-    corpus = jobs.tfidf_by_book(reviews, words, checkpoint=checkpoint)
+    corpus = jobs.tfidf_by_book(reviews, words)
     books = corpus.by_book()
     figures = {
         **_report("corpus", reports.corpus_counts(corpus, reviews)),
@@ -128,7 +125,7 @@ def run_tfidf_by_book(
         **_report("reviews per book", reports.vectorized_reviews_per_book_stats(corpus.tokenized_books())),
     }
     _write(books, output_path, output_format, single_file)
-    corpus.unpersist()
+    corpus.discard()
     return figures
 
 
@@ -148,4 +145,4 @@ def run_review_features(
         write_jsonl(run.sampled.sample.select(*SAMPLE_COLUMNS), f"{stage_dir}/sample")
         write_jsonl(run.cleaned, f"{stage_dir}/cleaned")
     write_jsonl(run.books, output_path)
-    run.corpus.unpersist()
+    run.corpus.discard()

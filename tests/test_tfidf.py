@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
+
+import pytest
 
 from folio.operators.tfidf import TfidfCorpus, flatten_book_vectors
+from folio.session import discard
 
 STOP = ["the", "and", "for", "this", "that", "with", "was", "not", "good"]
 CORPUS = [
@@ -86,12 +90,16 @@ def test_nesting_from_scores_equals_nesting_of_attached(spark, data_root):
     assert key(fused) == key(joined)
 
 
-def test_checkpointed_corpus_gives_same_scores(spark):
+def test_a_kept_corpus_gives_the_same_scores_until_it_is_discarded(spark):
     docs = spark.createDataFrame(CORPUS, "review_id bigint, asin string, text string")
     plain = {(r["review_id"], r["sentence_pos"], r["term"]): r["tfidf"] for r in TfidfCorpus(docs, STOP).scores.collect()}
-    cut = TfidfCorpus(docs, STOP, checkpoint=True)
-    assert "LogicalRDD" in cut.features._jdf.queryExecution().logical().toString()
-    assert {(r["review_id"], r["sentence_pos"], r["term"]): r["tfidf"] for r in cut.scores.collect()} == plain
+    kept = TfidfCorpus(docs, STOP, keep=True)
+    assert len(kept.features.inputFiles()) > 0
+    assert {(r["review_id"], r["sentence_pos"], r["term"]): r["tfidf"] for r in kept.scores.collect()} == plain
+    kept.discard()
+    assert not Path(kept.folder.removeprefix("file:")).exists()
+    with pytest.raises(ValueError):
+        discard(spark, kept.folder.rpartition("/")[0])
 
 
 def test_document_frequency_bounds(spark, data_root):
