@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from folio.functions.text import clean_text as clean_text_col
 from folio.functions.text import code_point_length
 from folio.operators import approx, reports, summaries
+from folio.operators.centrality import central_sentences, sentence_centrality
 from folio.operators.reviews import (
     assign_review_ids,
     dedupe_records,
@@ -34,7 +35,7 @@ from folio.operators.sampling import (
 from folio.operators.text import remove_stop_words as remove_stop_words_op
 from folio.operators.text import split_sentences as split_sentences_op
 from folio.operators.text import tokenize
-from folio.operators.tfidf import TfidfCorpus, flatten_book_vectors as flatten_op
+from folio.operators.tfidf import TfidfCorpus, flatten_book_vectors as flatten_op, sentence_vectors as sentence_vectors_op
 from folio.operators.partitioning import spread_partitions
 from folio.plans import jobs
 from folio.session import new_run_dir
@@ -355,6 +356,13 @@ def key_sentences_per_book(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.key_sentences_per_group(review_corpus(spark, folder).attached(), 3)
 
 
+def summarize_books(spark: SparkSession, folder: str) -> DataFrame:
+    """Each book's three sentences that are most central to what all its reviewers say."""
+    corpus = prepared_corpus(spark, folder)
+    vectors = sentence_vectors_op(corpus.scores, (*corpus.keys, "asin"))
+    return central_sentences(sentence_centrality(vectors), corpus.features)
+
+
 # ---------------------------------------------------------------- estimates
 
 
