@@ -20,7 +20,8 @@ def top_terms_per_group(scores: DataFrame, k: int = 10, group_key: str = "asin")
     is a plain partial aggregate per (book, term).
     """
     summed = scores.groupBy(group_key, "term").agg(F.sum("tfidf").alias("score"))
-    w = Window.partitionBy(group_key).orderBy(F.col("score").desc(), F.col("term"))
+    # Sums differ in their last digits with the order of their parts, which must not decide ties.
+    w = Window.partitionBy(group_key).orderBy(F.round("score", 9).desc(), F.col("term"))
     return (
         summed.withColumn("term_rank", F.row_number().over(w))
         .where(F.col("term_rank") <= k)

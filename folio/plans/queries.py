@@ -16,6 +16,7 @@ from folio.functions.text import clean_text as clean_text_col
 from folio.functions.text import code_point_length
 from folio.operators import approx, reports, summaries
 from folio.operators.centrality import central_sentences, sentence_centrality
+from folio.operators.similarity import similar_groups
 from folio.operators.reviews import (
     assign_review_ids,
     dedupe_records,
@@ -363,6 +364,16 @@ def summarize_books(spark: SparkSession, folder: str) -> DataFrame:
     return central_sentences(sentence_centrality(vectors), corpus.features)
 
 
+def similar_books(spark: SparkSession, folder: str) -> DataFrame:
+    """Each book's ten books whose reviews use the most similar weighted vocabulary."""
+    scores = prepared_corpus(spark, folder).scores
+    return similar_groups(scores.groupBy("asin", "term").agg(F.sum("tfidf").alias("weight")))
+
+
+def top_terms_per_book_prepared(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.top_terms_per_group(prepared_corpus(spark, folder).scores, 10)
+
+
 # ---------------------------------------------------------------- estimates
 
 
