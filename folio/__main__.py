@@ -34,7 +34,14 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("tfidf-by-book", help="sentence TF-IDF nested by book")
     p.add_argument("input")
     p.add_argument("output")
-    p.add_argument("stop_words")
+    p.add_argument("stop_words", nargs="?", help="a file of one word per line; without it, Spark's English list")
+
+    p = sub.add_parser("review-features-jsonl", help="all three jobs from raw JSON Lines files")
+    p.add_argument("input")
+    p.add_argument("output")
+    p.add_argument("stages", help="folder for the quarantine, the sample and the cleaned reviews")
+    p.add_argument("stop_words", nargs="?")
+    p.add_argument("--target", type=int, default=10000)
 
     p = sub.add_parser("review-features", help="all three jobs in one plan")
     p.add_argument("input")
@@ -55,6 +62,8 @@ def main(argv: list[str] | None = None) -> None:
         out = run.run_preprocess_reviews(spark, args.input, args.output)
     elif args.job == "tfidf-by-book":
         out = run.run_tfidf_by_book(spark, args.input, args.output, args.stop_words)
+    elif args.job == "review-features-jsonl":
+        out = run.run_review_features_from_jsonl(spark, args.input, args.output, args.stages, args.stop_words, args.target)
     else:
         out = run.run_review_features(spark, args.input, args.output, args.stop_words, args.target, args.stage_dir)
     print(json.dumps(out or {}, default=str))

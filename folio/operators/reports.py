@@ -96,6 +96,22 @@ def corpus_counts(corpus, reviews: DataFrame) -> DataFrame:
     )
 
 
+def sample_bias(valid: DataFrame, sample: DataFrame) -> DataFrame:
+    """How far a sample's means differ from those of all valid reviews: ``measure``, ``valid_mean``, ``sample_mean``.
+
+    Both tables have the measures as columns ``rating``, ``text_length``,
+    ``helpful_votes`` and ``verified``. Nulls are left out, and a mean over
+    nothing is null.
+    """
+    measures = ["rating", "text_length", "helpful_votes", "verified"]
+    means = [
+        rows.agg(*(F.avg(m).alias(m) for m in measures)).select(F.lit(side).alias("side"), "*")
+        for side, rows in (("valid", valid), ("sample", sample))
+    ]
+    long = means[0].union(means[1]).unpivot("side", measures, "measure", "mean")
+    return long.groupBy("measure").agg(*(F.max(F.when(F.col("side") == s, F.col("mean"))).alias(f"{s}_mean") for s in ("valid", "sample")))
+
+
 def preview_books(books: DataFrame, n: int = 3, key: str = "asin") -> DataFrame:
     """The first ``n`` books by key with their review counts (a bounded top-n)."""
     return books.select(key, "num_reviews").orderBy(key).limit(n)

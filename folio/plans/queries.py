@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from folio.functions.text import clean_text as clean_text_col
 from folio.functions.text import code_point_length
-from folio.operators import approx, reports, summaries
+from folio.operators import approx, phrases, reports, summaries
 from folio.operators.centrality import central_sentences, sentence_centrality
+from folio.operators.contrast import contrasting_terms, review_terms
 from folio.operators.similarity import similar_groups
 from folio.operators.reviews import (
     assign_review_ids,
@@ -346,6 +347,22 @@ def preview_books(spark: SparkSession, folder: str) -> DataFrame:
     return reports.preview_books(prepared_corpus(spark, folder, keep=False).tokenized_books(), 3)
 
 
+def sample_bias_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sampled reviews differ from all valid ones."""
+
+    def measures(rows: DataFrame) -> DataFrame:
+        verified = F.when(F.col("verified_purchase"), 1).otherwise(0)
+        narrow = normalize_reviews_op(rows).select(
+            "review_id", "rating", code_point_length("text").alias("text_length"), F.col("helpful_up").alias("helpful_votes"), verified.alias("verified")
+        )
+        # Copies of a record are equal, so only these narrow rows are shuffled.
+        return narrow.distinct()
+
+    raw_columns = [f.name for f in BOOK_REVIEW_SCHEMA.fields]
+    valid = drop_invalid_reviews(book_reviews(spark, folder))
+    return reports.sample_bias(measures(valid), measures(book_sample(spark, folder).sample.select(*raw_columns)))
+
+
 # ---------------------------------------------------------------- summaries
 
 
@@ -374,6 +391,21 @@ def top_terms_per_book_prepared(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.top_terms_per_group(prepared_corpus(spark, folder).scores, 10)
 
 
+def praise_and_criticism_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Which words set each book's favorable reviews (4 stars or more) apart from its critical ones (1 to 2)."""
+    raw = spread_partitions(book_reviews(spark, folder), "review_id")
+    rated = jobs.preprocess_reviews(raw, keep=("review_id", "asin", "rating"))
+    known = ~F.isnan("rating")
+    return contrasting_terms(
+        review_terms(rated, stop_words(spark, folder)), known & (F.col("rating") >= 4), known & F.col("rating").between(1, 2)
+    )
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Word pairs that reviewers use together far more often than chance explains."""
+    return phrases.common_phrases(prepared_corpus(spark, folder).tokenized)
+
+
 # ---------------------------------------------------------------- estimates
 
 

@@ -18,7 +18,7 @@ from folio.plans import jobs
 from folio.plans.queries import SAMPLE_COLUMNS
 from folio.sources.jsonl import ingest_counts, parse_json_lines, read_json_lines_files
 from folio.sources.sinks import write_jsonl, write_parquet
-from folio.sources.stopwords import load_stop_words
+from folio.sources.stopwords import english_stop_words, load_stop_words
 from folio.sources.tables import BOOK_REVIEW_SCHEMA, read_reviews
 
 log = logging.getLogger(__name__)
@@ -37,6 +37,10 @@ def _report(name: str, df: DataFrame) -> dict:
     return values
 
 
+def _stop_words(spark: SparkSession, path: str | None) -> DataFrame:
+    return english_stop_words(spark) if path is None else load_stop_words(spark, path)
+
+
 def _write(df: DataFrame, path: str, fmt: str, single_file: bool) -> None:
     if fmt == "json":
         write_jsonl(df, path, single_file=single_file)
@@ -103,19 +107,20 @@ def run_tfidf_by_book(
     spark: SparkSession,
     input_path: str,
     output_path: str,
-    stop_words_path: str,
+    stop_words_path: str | None = None,
     input_format: str = "json",
     output_format: str = "json",
     single_file: bool = False,
 ) -> dict:
     """Job 3: sentence TF-IDF over cleaned reviews, nested by review and book.
 
-    Input without a ``review_id`` gets one per row.
+    Input without a ``review_id`` gets one per row. Without a stop-word file,
+    Spark's English list is used.
     """
     reader = spark.read.schema(CLEANED_SCHEMA)
     reviews = reader.json(input_path) if input_format == "json" else reader.parquet(input_path)
     reviews = spread_partitions(with_review_ids(reviews), "review_id")
-    words = load_stop_words(spark, stop_words_path)
+    words = _stop_words(spark, stop_words_path)
     corpus = jobs.tfidf_by_book(reviews, words)
     books = corpus.by_book()
     figures = {
@@ -133,16 +138,35 @@ def run_review_features(
     spark: SparkSession,
     input_path: str,
     output_path: str,
-    stop_words_path: str,
+    stop_words_path: str | None = None,
     target: int = 10000,
     stage_dir: str | None = None,
     input_format: str = "parquet",
 ) -> None:
     """All three jobs as one plan; with ``stage_dir``, each stage's output is written too."""
     raw = with_review_ids(read_reviews(spark, input_path, input_format))
-    run = jobs.review_features(raw, load_stop_words(spark, stop_words_path), target)
+    run = jobs.review_features(raw, _stop_words(spark, stop_words_path), target)
     if stage_dir is not None:
         write_jsonl(run.sampled.sample.select(*SAMPLE_COLUMNS), f"{stage_dir}/sample")
         write_jsonl(run.cleaned, f"{stage_dir}/cleaned")
     write_jsonl(run.books, output_path)
     run.corpus.discard()
+
+
+def run_review_features_from_jsonl(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    stage_dir: str,
+    stop_words_path: str | None = None,
+    target: int = 10000,
+) -> dict:
+    """All three jobs from raw JSON Lines files without review ids, each reading what the one before it wrote.
+
+    ``stage_dir`` gets the folders ``quarantine`` (malformed lines), ``sample``
+    and ``cleaned``. Returns the figures of all jobs.
+    """
+    sample, cleaned = f"{stage_dir}/sample", f"{stage_dir}/cleaned"
+    figures = run_sample_books_from_jsonl(spark, input_path, sample, f"{stage_dir}/quarantine", target)
+    figures |= run_preprocess_reviews(spark, sample, cleaned)
+    return figures | run_tfidf_by_book(spark, cleaned, output_path, stop_words_path)

@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.errors import AnalysisException
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from folio.functions.text import strip_edges
+from folio.functions.text import strip_edges, token_array
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +30,12 @@ def clean_stop_words(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.select(word.alias("word")).where(F.col("word").isNotNull() & (F.col("word") != "")).distinct()
 
 
+def english_stop_words(spark: SparkSession) -> DataFrame:
+    """Spark's own list of English stop words, in the form that tokens have: ``don't`` gives ``don``."""
+    listed = spark.createDataFrame([(w,) for w in StopWordsRemover.loadDefaultStopWords("english")], WORD_SCHEMA)
+    return listed.select(F.explode(token_array("word")).alias("word")).distinct()
+
+
 def load_stop_words(spark: SparkSession, path: str) -> DataFrame:
     """Read a plain-text stop-word file (one word per line) into a word table.
 

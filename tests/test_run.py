@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from folio.plans import jobs, run
 from folio.plans import queries as q
@@ -41,3 +42,15 @@ def test_missing_stop_list_still_runs(spark, data_root, scratch):
     jobs_out.write.json(clean_dir)
     figures = run.run_tfidf_by_book(spark, clean_dir, os.path.join(scratch, "books"), os.path.join(scratch, "none.txt"))
     assert figures["output_books"] > 0
+
+
+def test_raw_files_to_book_vectors_with_the_default_stop_list(spark, scratch):
+    # Reviews made up for the test; every line comes twice and one is cut off.
+    lines = ['{"asin": "B1", "text": "The plot %d was slow, but the characters were worth it. You don\'t regret it."}' % i for i in range(12)]
+    Path(scratch, "raw.jsonl").write_text("\n".join([*lines, *lines, lines[0][:30]]))
+    figures = run.run_review_features_from_jsonl(spark, f"{scratch}/raw.jsonl", f"{scratch}/books", f"{scratch}/stages")
+    assert figures["lines_quarantined"] == 1 and figures["selected_reviews"] == 24
+    book = spark.read.json(f"{scratch}/books").first()
+    terms = {e["term"] for review in book["reviews"] for s in review for e in s["tfidf_vector"]}
+    assert book["num_reviews"] == 24 and "plot" in terms and not terms & {"the", "was", "don", "but"}
+    assert spark.read.json(f"{scratch}/stages/cleaned").count() == 24
