@@ -16,6 +16,9 @@ _LETTER[97:123] = _LETTER[65:91] = np.arange(97, 123)
 _LETTER[128:] = np.arange(128, 256)
 _TABLE = _LETTER.tobytes()
 
+# Parts in which a large group is sampled.
+SLICES = 64
+
 _STEP, _SPREAD = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -44,8 +47,12 @@ def held_out(doc_id: Column | str, parts: int, part: int = 2) -> Column:
 def bounded_sample(ids: DataFrame, key: str, group: str, rows: int) -> DataFrame:
     """At most ``rows`` rows of every ``group``, chosen by a hash of ``key`` whatever the partitioning.
 
-    Pass narrow rows: Spark limits each partition before the shuffle, so no
-    task receives more than ``rows`` rows of a group from each partition.
+    Pass narrow rows. They are first dealt out to SLICES parts of each group,
+    which keep their own first ``rows``, so the task that settles a group
+    never receives more than SLICES times that, however large the group is.
     """
-    order = Window.partitionBy(group).orderBy(F.xxhash64(key), key)
-    return ids.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= rows).drop("_rank")
+    sliced = ids.withColumn("_slice", F.pmod(F.monotonically_increasing_id(), F.lit(SLICES)))
+    for parts in ([group, "_slice"], [group]):
+        order = Window.partitionBy(*parts).orderBy(F.xxhash64(key), key)
+        sliced = sliced.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= rows).drop("_rank")
+    return sliced.drop("_slice")
