@@ -39,6 +39,7 @@ from folio.operators.text import split_sentences as split_sentences_op
 from folio.operators.text import tokenize
 from folio.operators.tfidf import TfidfCorpus, flatten_book_vectors as flatten_op, sentence_vectors as sentence_vectors_op
 from folio.operators.partitioning import spread_partitions
+from folio.operators.turning_points import turning_points
 from folio.plans import jobs
 from folio.session import new_run_dir
 from folio.sources.jsonl import parse_json_lines
@@ -401,6 +402,13 @@ def praise_and_criticism_terms(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rating_turning_points(spark: SparkSession, folder: str) -> DataFrame:
+    """When each book's reception changed most, by its valid reviews rated 1 to 5."""
+    valid = drop_invalid_reviews(book_reviews(spark, folder)).where(F.col("rating").between(1, 5))
+    # Copies of a record are equal, so only these narrow rows are shuffled.
+    return turning_points(valid.select("review_id", "asin", "rating", "review_time").distinct())
+
+
 def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """Word pairs that reviewers use together far more often than chance explains."""
     return phrases.common_phrases(prepared_corpus(spark, folder).tokenized)
