@@ -37,6 +37,26 @@ def test_parse_json_lines(spark):
     assert bad == [("f1", 2), ("f1", 5), ("f2", 2)]
 
 
+def test_repeated_keys_and_mistyped_elements(spark):
+    # Made-up lines: objects that repeat a key, and near misses of a single object.
+    good = [
+        '{"asin": "A", "asin": "B", "images": [1, "x", {"a": 1}, null], "rating": 3}',
+        ' {"text": "a ] } b", "other": {"k": 1, "k": 2}, "helpful_vote": 2.5, "images": "x"} ',
+        "{}",
+    ]
+    bad = [
+        "{'asin': 'A'}", '{"asin": "A"}]', '{"asin": "A"}] x [', '{"asin": "A"},{}', '{"asin": "A"},{}] [', '"{}"', "null",
+        '{"asin": tru}', '{"other": tru}', '{"other": NaN}', '{"other": [1, 2}', '{"asin": "A",}', "[{}]", "{} {}", ",{}", "{},",
+    ]
+    lines = spark.createDataFrame([("f", i, line) for i, line in enumerate(good + bad)], "file_name string, line_no bigint, line string")
+    parsed = parse_json_lines(lines)
+    first, second, third = parsed.records.orderBy("line_no").collect()
+    assert (first.asin, first.images, first.rating) == ("B", [None, "x", None, None], 3.0)
+    assert (second.text, second.helpful_vote, second.images) == ("a ] } b", None, None)
+    assert set(third[2:]) == {None}
+    assert sorted(r.line for r in parsed.quarantine.collect()) == sorted(bad)
+
+
 def test_read_json_lines_files_numbers_lines(spark, scratch):
     path = os.path.join(scratch, "reviews-1.jsonl")
     with open(path, "w", encoding="utf-8") as fh:
