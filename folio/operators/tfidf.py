@@ -73,19 +73,21 @@ def inverse_document_frequency(doc_freq: DataFrame, n_sentences: Column) -> Data
     return doc_freq.select("term", "df", idf.alias("idf"))
 
 
-def tfidf_scores(tf_rows: DataFrame, idf: DataFrame, keys: tuple[str, ...] = ("review_id", "sentence_pos")) -> DataFrame:
-    """Score each (sentence, term) as tf * idf: the keys, term and tfidf.
+def join_terms(tf_rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """Join rows of terms with ``terms``, one row per term with at least its ``idf``.
 
     Common terms, known by their low idf, would each load one task of a
     shuffle join, so they are joined by a broadcast of bounded size.
     """
-    weights = idf.select("term", "idf")
     is_common = F.col("idf") <= math.log(COMMON_ONE_IN)
-    common = F.broadcast(weights.where(is_common))
-    rare = tf_rows.join(common, "term", "left_anti").join(weights.where(~is_common), "term")
-    return tf_rows.join(common, "term").unionByName(rare).select(
-        *keys, "term", (F.col("tf") * F.col("idf")).alias("tfidf")
-    )
+    common = F.broadcast(terms.where(is_common))
+    rare = tf_rows.join(common, "term", "left_anti").join(terms.where(~is_common), "term")
+    return tf_rows.join(common, "term").unionByName(rare)
+
+
+def tfidf_scores(tf_rows: DataFrame, idf: DataFrame, keys: tuple[str, ...] = ("review_id", "sentence_pos")) -> DataFrame:
+    """Score each (sentence, term) as tf * idf: the keys, term and tfidf."""
+    return join_terms(tf_rows, idf.select("term", "idf")).select(*keys, "term", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 
 def sentence_vectors(scores: DataFrame, keys: tuple[str, ...] = ("review_id", "sentence_pos")) -> DataFrame:

@@ -17,6 +17,7 @@ from folio.functions.text import code_point_length
 from folio.operators import approx, phrases, reports, summaries
 from folio.operators.centrality import central_sentences, sentence_centrality
 from folio.operators.contrast import contrasting_terms, review_terms
+from folio.operators.sentiment import learn_sentiment
 from folio.operators.similarity import similar_groups
 from folio.operators.reviews import (
     assign_review_ids,
@@ -56,6 +57,10 @@ from folio.sources.tables import (
 # Default parameters of the sampling job.
 TARGET, MIN_ROWS, MAX_ROWS, SEED = 10000, 10, 200, 42
 
+# Star ratings that praise a book, and ones that criticize it. Spark orders NaN above all numbers.
+FAVORABLE = "rating >= 4 and not isnan(rating)"
+CRITICAL = "rating between 1 and 2"
+
 SAMPLE_COLUMNS = [f.name for f in BOOK_REVIEW_SCHEMA.fields] + [
     "reviewText",
     "summary",
@@ -92,6 +97,12 @@ def cleaned_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.preprocess_reviews(spread_partitions(book_reviews(spark, folder), "review_id"))
 
 
+def rated_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned reviews with their star rating."""
+    raw = spread_partitions(book_reviews(spark, folder), "review_id")
+    return jobs.preprocess_reviews(raw, keep=("review_id", "asin", "rating"))
+
+
 def review_corpus(spark: SparkSession, folder: str, keep: bool = True) -> TfidfCorpus:
     """Sentence TF-IDF over the cleaned book_reviews; results that read the sentences once need not keep them."""
     return TfidfCorpus(cleaned_reviews(spark, folder), stop_words(spark, folder), keep=keep)
@@ -394,12 +405,18 @@ def top_terms_per_book_prepared(spark: SparkSession, folder: str) -> DataFrame:
 
 def praise_and_criticism_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Which words set each book's favorable reviews (4 stars or more) apart from its critical ones (1 to 2)."""
-    raw = spread_partitions(book_reviews(spark, folder), "review_id")
-    rated = jobs.preprocess_reviews(raw, keep=("review_id", "asin", "rating"))
-    known = ~F.isnan("rating")
-    return contrasting_terms(
-        review_terms(rated, stop_words(spark, folder)), known & (F.col("rating") >= 4), known & F.col("rating").between(1, 2)
-    )
+    return contrasting_terms(review_terms(rated_reviews(spark, folder), stop_words(spark, folder)), F.expr(FAVORABLE), F.expr(CRITICAL))
+
+
+def review_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """How favorable the words of each cleaned review are, from 0 to 1, as learned from all star ratings.
+
+    The weight of every term is written to the application's folder too.
+    """
+    reviews = rated_reviews(spark, folder)
+    sentiment = learn_sentiment(reviews, TfidfCorpus(reviews, stop_words(spark, folder), keep=True), F.expr(FAVORABLE), F.expr(CRITICAL))
+    sentiment.weights.write.parquet(new_run_dir(spark, "sentiment-weights"))
+    return sentiment.scores
 
 
 def rating_turning_points(spark: SparkSession, folder: str) -> DataFrame:
