@@ -42,7 +42,7 @@ from folio.operators.tfidf import TfidfCorpus, flatten_book_vectors as flatten_o
 from folio.operators.partitioning import spread_partitions
 from folio.operators.turning_points import turning_points
 from folio.plans import jobs
-from folio.session import new_run_dir
+from folio.session import new_run_dir, stored
 from folio.sources.jsonl import parse_json_lines
 from folio.sources.sinks import write_jsonl, write_parquet
 from folio.sources.stopwords import clean_stop_words
@@ -393,6 +393,24 @@ def summarize_books(spark: SparkSession, folder: str) -> DataFrame:
     return central_sentences(sentence_centrality(vectors), corpus.features)
 
 
+def evaluate_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the reviewers' own headlines each book's key sentences cover, next to plain opening sentences."""
+    words = stop_words(spark, folder)
+    raw = spread_partitions(book_reviews(spark, folder), "review_id")
+    reviews = jobs.preprocess_reviews(normalize_reviews_op(raw), keep=("review_id", "asin", "helpful_up"))
+    # Three sentences per book, which would otherwise be looked for once per use.
+    key = stored(key_sentences_per_book(spark, folder), "key-sentences")
+    lead = summaries.opening_sentences_per_group(reviews).join(key.select("asin").distinct(), "asin", "left_semi")
+    sentences = key.select("asin", F.lit("key").alias("method"), "review_id", "sentence_pos", "sentence").unionByName(
+        lead.select("asin", F.lit("lead").alias("method"), "review_id", F.lit(0).alias("sentence_pos"), "sentence")
+    )
+    titles = drop_invalid_reviews(raw).select("review_id", "asin", "title").distinct()
+    return summaries.headline_recall(
+        remove_stop_words_op(tokenize(sentences), words, row_key=("method", "review_id", "sentence_pos")),
+        remove_stop_words_op(tokenize(titles, "title"), words, row_key=("review_id",)),
+    )
+
+
 def similar_books(spark: SparkSession, folder: str) -> DataFrame:
     """Each book's ten books whose reviews use the most similar weighted vocabulary."""
     scores = prepared_corpus(spark, folder).scores
