@@ -17,12 +17,16 @@ is then repaired between the states that the whole repair passes through.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folio.llm.ranking import ranked
+from folio.llm.storage import stored
+
 # States: nothing yet, after the system turn, after a user turn, after an assistant turn.
 START, SYSTEM, USER, ASSISTANT = range(4)
 ROLES = {"system": SYSTEM, "user": USER, "assistant": ASSISTANT}
@@ -30,7 +34,7 @@ NAMES = {SYSTEM: "system", USER: "user", ASSISTANT: "assistant"}
 NEXT = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
 # Merging loses nothing but a border, relabelling changes who speaks, an empty turn adds what nobody said.
 MERGE, RELABEL, INSERT = 1.0, 3.0, 2.0
-# Turn numbers in a block.
+# Turns in a block.
 TURNS = 1000
 
 
@@ -98,13 +102,55 @@ def cheapest_states(blocks: list[np.ndarray]) -> list[int]:
     return states[::-1]
 
 
-def _safe(text: str) -> str:
-    """The text without anything that reads as a role mark, so no turn can pretend to be another one."""
-    return text.replace("<|", "<\\|")
+def _mark(state: int) -> str:
+    return f"<|{NAMES[state]}|>\n"
+
 
+@lru_cache(maxsize=10_000)
+def _steps_of(roles: str, first: int | None, last: int | None, closing: bool) -> list[dict]:
+    """What the repair makes of each turn of a part: its action and role, and all that is rendered around its text.
 
-def _render(role: str, text: str) -> str:
-    return f"<|{role}|>\n{_safe(text)}\n"
+    Few sequences of roles are common, so most parts were repaired before.
+    """
+    own = [int(r) or None for r in roles]
+    if first is None:
+        first, last = cheapest_states([block_costs(own)])
+    steps = [
+        {
+            "action": action,
+            "repaired_role": NAMES[state],
+            "before": "".join(_mark(i) + "\n" for i in inserted) + ("" if action == "merge" else _mark(state)),
+            "after": "\n",
+        }
+        for state, action, inserted in repair_block(own, first, last)
+    ]
+    if closing:
+        missing = {SYSTEM: (USER, ASSISTANT), USER: (ASSISTANT,)}.get(last, ())
+        steps[-1]["after"] += "".join(_mark(i) + "\n" for i in missing)
+    return steps
+
+
+def _part_ends(parts: DataFrame) -> DataFrame:
+    """For conversations of several parts, the states before and after each part on the cheapest way through all."""
+
+    def costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [block_costs([int(r) or None for r in own]).ravel().tolist() for own in batch.column("roles").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("conv"), batch.column("part"), pa.array(found, pa.list_(pa.float64()))], ["conv", "part", "costs"]
+            )
+
+    def ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [cheapest_states([np.reshape(own, (4, 4)) for own in parts]) for parts in batch.column("costs").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("conv"), pa.array(found, pa.list_(pa.int32()))], ["conv", "states"])
+
+    matrices = parts.select("conv", "part", "roles").mapInArrow(costs, "conv string, part long, costs array<double>")
+    joined = matrices.groupBy("conv").agg(F.array_sort(F.collect_list(F.struct("part", "costs"))).alias("all"))
+    states = joined.select("conv", F.col("all.costs").alias("costs")).mapInArrow(ways, "conv string, states array<int>")
+    return states.select("conv", "states", F.posexplode(F.slice("states", 2, F.size("states"))).alias("part", "last")).select(
+        "conv", F.col("part").cast("long").alias("part"), F.get("states", "part").alias("first"), "last"
+    )
 
 
 def format_conversations(
@@ -112,7 +158,8 @@ def format_conversations(
 ) -> DataFrame:
     r"""Return ``conv_id``, ``turn``, ``position``, ``action``, ``repaired_role`` and ``rendered``, a row per turn.
 
-    Joined in the order of ``turn`` and ``position``, the ``rendered`` parts of a conversation
+    Joined in the order of ``position``, which counts a conversation's turns
+    from 0, the ``rendered`` parts of a conversation
     are its training text: each turn as ``<|role|>``, a line end, the text and
     a line end; a merged turn continues the one before on a new line. ``<|`` in
     a text becomes ``<\|``, so that only turns open turns. Empty
@@ -122,56 +169,38 @@ def format_conversations(
     relabelling. Null texts are empty. Turns with equal or null numbers are
     ordered by role and text; turns with a null conversation are one
     conversation.
+
+    Only roles reach Python, as one short text per part of a conversation, so
+    neither long conversations nor long texts load a single task.
     """
-    conversation = F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit(""))
     rows = turns.select(
+        F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit("")).alias("conv"),
         F.col(key).alias("conv_id"),
         F.col(turn).cast("long").alias("turn"),
         F.lower(F.trim(role)).alias("role"),
         F.coalesce(text, F.lit("")).alias("text"),
-        conversation.alias("_conv"),
-        F.floor(F.coalesce(F.col(turn).cast("long"), F.lit(-1)) / TURNS).alias("_block"),
+    )
+    placed = ranked(rows, "conv", ["turn", "role", "text"])
+    digit = F.coalesce(*(F.when(F.col("role") == name, F.lit(str(state))) for name, state in ROLES.items()), F.lit("0"))
+    entries = F.array_sort(F.collect_list(F.struct("position", digit.alias("digit")))).alias("own")
+    parts = placed.groupBy("conv", F.floor(F.col("position") / TURNS).alias("part")).agg(entries, F.first("size").alias("size"))
+    parts = stored(parts.select("conv", "part", "size", F.array_join("own.digit", "").alias("roles")), "roles")
+    known = parts.join(_part_ends(parts.where(F.col("size") > TURNS)), ["conv", "part"], "left").select(
+        "conv", (F.col("part") * TURNS).alias("start"), "roles", "first", "last", ((F.col("part") + 1) * TURNS >= F.col("size")).alias("closing")
     )
 
-    def costs(part: pd.DataFrame) -> pd.DataFrame:
-        matrix = block_costs([ROLES.get(r) for r in _ordered(part)["role"]])
-        return part[["_conv", "_block"]].head(1).assign(costs=[matrix.ravel().tolist()])
-
-    def ways(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([(name, pa.string()) for name in ("action", "repaired_role", "before", "after")]))
         for batch in batches:
-            out = []
-            for conv, blocks in zip(batch["_conv"], batch["blocks"]):
-                states = cheapest_states([np.array(b["costs"]).reshape(4, 4) for b in blocks])
-                for k, block in enumerate(blocks):
-                    out.append((conv, block["_block"], states[k], states[k + 1], k + 1 == len(blocks)))
-            yield pd.DataFrame(out, columns=["_conv", "_block", "first", "last", "closing"])
-
-    kinds = rows.select("role", "turn", "text", "_conv", "_block").groupBy("_conv", "_block")
-    matrices = kinds.applyInPandas(costs, "_conv string, _block long, costs array<double>")
-    joined = matrices.groupBy("_conv").agg(F.array_sort(F.collect_list(F.struct("_block", "costs"))).alias("blocks"))
-    states = joined.mapInPandas(ways, "_conv string, _block long, first int, last int, closing boolean")
-
-    def repair(part: pd.DataFrame) -> pd.DataFrame:
-        part = _ordered(part)
-        head = part.iloc[0]
-        steps = repair_block([ROLES.get(r) for r in part["role"]], int(head["first"]), int(head["last"]))
-        texts = [
-            "".join(_render(NAMES[i], "") for i in inserted) + (f"{_safe(text)}\n" if action == "merge" else _render(NAMES[state], text))
-            for text, (state, action, inserted) in zip(part["text"], steps)
-        ]
-        if head["closing"]:
-            texts[-1] += {SYSTEM: _render("user", "") + _render("assistant", ""), USER: _render("assistant", "")}.get(steps[-1][0], "")
-        return part[["conv_id", "turn"]].assign(
-            position=np.arange(len(part)),
-            action=[action for _, action, _ in steps],
-            repaired_role=[NAMES[state] for state, _, _ in steps],
-            rendered=texts,
-        )
-
-    kind = rows.schema["conv_id"].dataType.simpleString()
-    schema = f"conv_id {kind}, turn long, position int, action string, repaired_role string, rendered string"
-    return rows.join(states, ["_conv", "_block"]).groupBy("_conv", "_block").applyInPandas(repair, schema)
-
-
-def _ordered(part: pd.DataFrame) -> pd.DataFrame:
-    return part.sort_values(["turn", "role", "text"], na_position="first", kind="stable")
+            asked = zip(*(batch.column(name).to_pylist() for name in ("roles", "first", "last", "closing")))
+            steps = pa.array([_steps_of(*own) for own in asked], kind)
+            yield pa.RecordBatch.from_arrays([batch.column("conv"), batch.column("start"), steps], ["conv", "start", "steps"])
+
+    step = "struct<action:string,repaired_role:string,before:string,after:string>"
+    repaired = known.mapInArrow(repair, f"conv string, start long, steps array<{step}>")
+    repaired = repaired.select("conv", "start", F.posexplode("steps").alias("place", "step"))
+    repaired = repaired.select("conv", (F.col("start") + F.col("place")).alias("position"), "step.*")
+    safe = F.replace("text", F.lit("<|"), F.lit("<\\|"))
+    return placed.join(repaired, ["conv", "position"]).select(
+        "conv_id", "turn", "position", "action", "repaired_role", F.concat("before", safe, "after").alias("rendered")
+    )
