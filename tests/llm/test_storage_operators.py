@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from folio.llm.chat import INSERT, NEXT, RELABEL, ROLES, block_costs, cheapest_states, format_conversations
-from folio.llm.packing import fractional_patterns, pack_pieces, plan_patterns
+from folio.llm.packing import fractional_patterns, full_patterns, pack_pieces, plan_patterns
 from folio.llm.simple8b import pack, read_token_files, unpack, write_token_files
 from folio.llm.token_ids import encoder, id_encoder, tokenizer_path
 from folio.llm.warc import decode_payload, plan_records, read_records, reassemble, write_archives
@@ -54,6 +54,17 @@ def test_fractional_patterns_solve_the_linear_program():
     assert sum(times for _, times in plan) <= 905
 
 
+def test_many_lengths_with_small_counts_are_packed_by_price():
+    sizes, counts = np.unique(np.random.default_rng(1).lognormal(7.2, 0.5, 20_000).astype(int).clip(1, 4096), return_counts=True)
+    full, left = full_patterns(sizes, counts, 4096)
+    assert all(sum(pattern) == 4096 for pattern, _ in full) and left.sum() < 0.1 * counts.sum()
+    plan = plan_patterns(sizes, counts, 4096)
+    packed = np.bincount(np.concatenate([p for p, _ in plan]), np.repeat([n for _, n in plan], [len(p) for p, _ in plan]), 4097)
+    assert (packed[sizes] == counts).all() and packed.sum() == counts.sum() and all(sum(p) <= 4096 for p, _ in plan)
+    # Best fit alone leaves gaps in half a percent of the sequences.
+    assert sum(n for _, n in plan) <= 1.003 * (sizes * counts).sum() / 4096
+
+
 def test_packing_is_gapless_and_tight(spark):
     lengths = np.random.default_rng(2).integers(1, 101, 3000).tolist() + [100] * 50 + [60] * 500
     pieces = spark.createDataFrame([(i, n, 1) for i, n in enumerate(lengths)], "id long, length long, offset int")
