@@ -12,7 +12,7 @@ from folio.llm.chat import INSERT, NEXT, RELABEL, ROLES, block_costs, cheapest_s
 from folio.llm.packing import fractional_patterns, full_patterns, pack_pieces, plan_patterns
 from folio.llm.simple8b import pack, read_token_files, unpack, write_token_files
 from folio.llm.token_ids import encoder, id_encoder, tokenizer_path
-from folio.llm.warc import decode_payload, plan_records, read_records, reassemble, write_archives
+from folio.llm.warc import ARCHIVE_RECORDS, decode_payload, plan_records, read_records, reassemble, write_archives
 
 
 @pytest.mark.parametrize("count", [0, 1, 1023, 1024, 1025, 5000])
@@ -95,6 +95,15 @@ def test_archives_give_every_page_back(spark, scratch):
     assert decode_payload(b"HTTP/1.1 200 OK\r\n\r\nplain") == b"plain"
 
 
+def test_archives_end_after_so_many_records(spark, scratch):
+    rows = spark.range(2 * ARCHIVE_RECORDS + 1).coalesce(1).selectExpr("id as page_id", "'u' as url", "cast(id as string) as html")
+    write_archives(plan_records(rows), scratch + "/archives")
+    there = read_records(spark, scratch + "/archives")
+    assert len(there.inputFiles()) >= 3
+    got = {r.page_id: bytes(r.payload).decode() for r in reassemble(there).collect()}
+    assert got == {i: str(i) for i in range(2 * ARCHIVE_RECORDS + 1)}
+
+
 def test_archives_keep_pages_with_missing_and_repeated_ids(spark, scratch):
     # Pages made up for the test: one row twice, one id with two pages, pages without an id.
     long = "z" * 150_000
