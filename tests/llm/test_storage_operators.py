@@ -11,7 +11,7 @@ import pytest
 from folio.llm.chat import INSERT, NEXT, RELABEL, ROLES, block_costs, cheapest_states, format_conversations
 from folio.llm.packing import fractional_patterns, full_patterns, pack_pieces, plan_patterns
 from folio.llm.simple8b import pack, read_token_files, unpack, write_token_files
-from folio.llm.token_ids import encoder, id_encoder, tokenizer_path
+from folio.llm.token_ids import WordIds, encoder, id_encoder, tokenizer_path
 from folio.llm.warc import ARCHIVE_RECORDS, decode_payload, plan_records, read_records, reassemble, write_archives
 
 
@@ -40,6 +40,18 @@ def test_token_files_round_trip(spark, scratch):
     assert encoder(tokenizer_path())("") == b""
 
 
+def test_words_of_a_large_vocabulary_are_encoded_once():
+    from tokenizers import Tokenizer
+
+    known, asked = WordIds(Tokenizer.from_file(tokenizer_path()), lambda word: b""), []
+    known.model = lambda word: asked.append(word) or []
+    letters = "abcdefghijklmnopqrst"
+    vocabulary = ["".join(w) for w in itertools.islice(itertools.product(letters, repeat=5), 500_000)]
+    for word in vocabulary * 2:
+        known[word]
+    assert asked == vocabulary
+
+
 def test_fractional_patterns_solve_the_linear_program():
     # Three lengths that fill a sequence only together: the best fraction uses that one pattern alone.
     sizes, counts = np.array([20, 30, 50]), np.array([1000, 1000, 1000])
