@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -46,6 +47,15 @@ def test_words_follow_the_byte_rule():
     assert len(set(seen.values())) == len(seen)
 
 
+def test_hashing_words_takes_little_memory():
+    texts = pa.array(["some plain words " * 500] * 500)
+    tracemalloc.start()
+    found = words(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found.hashes) == 500 * 500 * 3 and peak < 16 * texts.nbytes
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rows = made_up_docs(spark)
     sets = {}
