@@ -12,12 +12,17 @@ is x(i) times one vector per book, the sum of c(j) / W(j) * x(j). The equations
 are solved by Chebyshev iteration, which needs some twenty such products.
 
 Books of ordinary size are solved in one task each. Books with more than
-LARGE sentences are solved together by joins and sums that combine on the way,
-so their sentences stay spread over the cluster.
+LARGE sentences are solved together, in blocks of sentences spread over the
+cluster. Every step of the iteration is a multiple of (1 - DAMPING) / n plus
+x(i) times one vector per book. So only that vector is kept and sent from step
+to step: a number per term of a block, none per sentence.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -30,8 +35,8 @@ DAMPING = 0.85
 STEPS = 24
 # Sentences of a book that one task takes.
 LARGE = 50_000
-# A large book's common terms are joined in so many parts.
-SALTS = 32
+# Sentences of a large book that make a block.
+BLOCK = 20_000
 
 
 def _step_sizes() -> list[tuple[float, float]]:
@@ -59,29 +64,84 @@ def solve_book(rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, count:
     return found
 
 
-def _product(entries: DataFrame, values: DataFrame, keys: list[str], group: str) -> DataFrame:
-    """The same product for large books: ``keys`` and ``y`` from a ``value`` per sentence."""
-    summed = entries.join(values, keys).groupBy(group, "term").agg(F.sum(F.col("x") * F.col("value")).alias("s"))
-    copies = summed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return entries.join(copies, [group, "term", "salt"]).groupBy(*keys).agg(F.sum(F.col("x") * F.col("s")).alias("y"))
+class _Block(NamedTuple):
+    """Sentences of a large book: their unit vectors' ``rows``, ``terms`` and ``weights``, and their ``values``.
 
+    A value is a sentence's centrality at some step, and ``similar`` its summed similarity to all sentences.
+    """
 
-def _solve_large(rows: DataFrame, keys: list[str], group: str) -> DataFrame:
-    """Centralities of all sentences of large books: ``keys`` and ``centrality``."""
-    salt = F.pmod(F.xxhash64(*keys), F.lit(SALTS)).cast("int").alias("salt")
-    entries = rows.select(group, *keys, salt, F.explode("unit").alias("e")).select(group, *keys, "salt", "e.term", "e.x")
-    entries = stored(entries, "sentence-entries")
-    similar = _product(entries, rows.select(*keys, F.lit(1.0).alias("value")), keys, group).withColumnRenamed("y", "similar")
-    start = F.lit(1 - DAMPING) / F.col("n")
-    state = rows.select(*keys, start.alias("start"), F.lit(0.0).alias("c"), F.lit(0.0).alias("move")).join(similar, keys)
-    state = stored(state, "centralities")
+    rows: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+    values: np.ndarray
+    similar: np.ndarray
+
+    @classmethod
+    def of(cls, block: pd.DataFrame, known: pd.DataFrame, share: float) -> _Block:
+        """From a packed block, and the book's two vectors ``total`` and ``part`` in the order of the block's terms."""
+        stored_block = block.iloc[0]
+        sizes, terms = np.frombuffer(stored_block["sizes"], "<i4"), np.frombuffer(stored_block["codes"], "<i4")
+        weights, rows = np.frombuffer(stored_block["weights"], "<f8"), np.repeat(np.arange(len(sizes)), sizes)
+        similar, values = (np.bincount(rows, weights * known[v].to_numpy()[terms], len(sizes)) for v in ("total", "part"))
+        return cls(rows, terms, weights, values + share * (1 - DAMPING) / stored_block["n"], similar)
+
+
+def _pack(block: pd.DataFrame) -> pd.DataFrame:
+    """A block's sentences, by ``place``, as one row."""
+    block = block.sort_values("place")
+    codes, terms = pd.factorize(np.concatenate(block["terms"].to_numpy()))
+    packed = {
+        "terms": terms.tolist(),
+        "sizes": block["terms"].map(len).to_numpy().astype("<i4").tobytes(),
+        "codes": codes.astype("<i4").tobytes(),
+        "weights": np.concatenate(block["weights"].to_numpy()).astype("<f8").tobytes(),
+    }
+    return pd.DataFrame([{**block.iloc[0][["book", "block", "n"]], **packed}])
+
+
+def _solve_large(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Centralities of all sentences of large books: ``keys``, ``centrality`` and ``n``."""
+    block = F.pmod(F.xxhash64(*keys), F.ceil(F.col("n") / BLOCK)).cast("int")
+    place = F.row_number().over(Window.partitionBy("book", "block").orderBy(*keys)) - 1
+    rows = stored(rows.withColumn("block", block).withColumn("place", place), "large-books")
+    vectors = rows.select("book", "block", "n", "place", F.col("unit.term").alias("terms"), F.col("unit.x").alias("weights"))
+    packed = "book string, block int, n long, terms array<string>, sizes binary, codes binary, weights binary"
+    blocks = stored(vectors.groupBy("book", "block").applyInPandas(_pack, packed), "sentence-blocks")
+    totals = rows.select("book", F.inline("unit")).groupBy("book", "term").agg(F.sum("x").alias("total"))
+    zero = F.lit(0.0)
+    state = totals.select("*", F.monotonically_increasing_id().alias("id"), zero.alias("part"), zero.alias("move"))
+    state = stored(state, "book-terms")
+    places = blocks.select("book", "block", F.posexplode("terms").alias("code", "term")).join(state.select("book", "term", "id"), ["book", "term"])
+    places = stored(places.select("book", "block", "code", "id"), "block-terms")
+    blocks = blocks.drop("terms")
+
+    def over_blocks(state: DataFrame, share: float, result: Callable[[_Block, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+        def solve(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+            known = known.sort_values("code")
+            return result(_Block.of(block, known, share), known)
+
+        known = places.join(state.select("id", "total", "part"), "id").groupBy("book", "block")
+        return blocks.groupBy("book", "block").cogroup(known).applyInPandas(solve, schema)
+
+    def product(own: _Block, known: pd.DataFrame) -> pd.DataFrame:
+        passed = own.weights * (own.values / own.similar)[own.rows]
+        return pd.DataFrame({"id": known["id"].to_numpy(), "y": np.bincount(own.terms, passed, len(known))})
+
+    def values(own: _Block, known: pd.DataFrame) -> pd.DataFrame:
+        first = known.iloc[0]
+        return pd.DataFrame({"book": first["book"], "block": first["block"], "place": np.arange(len(own.values)), "centrality": own.values})
+
+    share = share_move = 0.0
     for kept, taken in _step_sizes():
-        moved = state.join(_product(entries, state.select(*keys, (F.col("c") / F.col("similar")).alias("value")), keys, group), keys)
-        error = F.col("start") - F.col("c") + DAMPING * F.col("y")
-        moved = moved.withColumn("move", kept * F.col("move") + taken * error)
+        sums = over_blocks(state, share, product, "id long, y double").groupBy("id").agg(F.sum("y").alias("y"))
+        move = kept * F.col("move") + taken * (DAMPING * F.col("y") - F.col("part"))
         # Written each time: a lost executor must not bring back all steps before.
-        state = stored(moved.select(*keys, "start", (F.col("c") + F.col("move")).alias("c"), "move", "similar"), "centralities")
-    return state.select(*keys, F.col("c").alias("centrality"))
+        moved = state.join(sums, "id").select("id", "total", "part", move.alias("move"))
+        state = stored(moved.withColumn("part", F.col("part") + F.col("move")), "book-terms")
+        share_move = kept * share_move + taken * (1 - share)
+        share += share_move
+    solved = over_blocks(state, share, values, "book string, block int, place int, centrality double")
+    return rows.select("book", "block", "place", *keys, "n").join(solved, ["book", "block", "place"]).select(*keys, "centrality", "n")
 
 
 def _unit(vector: Column) -> Column:
@@ -118,9 +178,7 @@ def sentence_centrality(
     small = small.select("book", *keys, F.col("unit.term").alias("terms"), F.col("unit.x").alias("weights"))
     found = small.groupBy("book").applyInPandas(solve, f"{key_types}, centrality double, n long")
     if not many.isEmpty():
-        spread = stored(rows.join(many, "book").select("book", *keys, "n", unit), "large-books")
-        solved = _solve_large(spread, list(keys), "book").join(spread.select(*keys, "n"), list(keys))
-        found = found.unionByName(solved)
+        found = found.unionByName(_solve_large(rows.join(many, "book").select("book", *keys, "n", unit), list(keys)))
     return rows.join(found, list(keys)).select(*keys, F.col("name").alias(group), "tfidf_vector", "centrality", "n")
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from folio.operators import centrality
 from folio.operators.centrality import central_sentences, sentence_centrality
 from folio.operators.tfidf import TfidfCorpus, sentence_vectors
 from folio.plans import queries as q
+from folio.session import stored
 
 
 def dense(vectors: list[dict[str, float]]) -> np.ndarray:
@@ -44,6 +46,23 @@ def test_books_of_any_size_are_solved_exactly(spark, large):
     assert [r.sentence_rank for r in best] == [1, 2, 3] and len({r.sentence for r in best}) == 3
 
 
+def test_steps_for_large_books_keep_terms_not_sentences(spark, monkeypatch):
+    written = []
+
+    def watched(df, name):
+        table = stored(df, name)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(centrality, "stored", watched)
+    monkeypatch.setattr(centrality, "BLOCK", 30)
+    words = ["river", "story", "plot", "twist"]
+    docs = [(i, 0, "A", [(words[i % 4], 1.0), (words[(i + i // 4) % 4] + "s", 0.5 + i % 3)]) for i in range(100)]
+    vectors = spark.createDataFrame(docs, "review_id long, sentence_pos int, asin string, tfidf_vector array<struct<term:string,tfidf:double>>")
+    check(sentence_centrality(vectors, large=50).collect())
+    assert written[-centrality.STEPS :] == [8] * centrality.STEPS
+
+
 def test_summaries_of_all_books(spark, data_root):
     folder = f"{data_root}/sf0.01"
     corpus = q.prepared_corpus(spark, folder)
