@@ -11,24 +11,25 @@ from folio.functions.text import with_computed
 def with_term_frequency(df: DataFrame, tokens: str = "tokens", out: str = "tf") -> DataFrame:
     """Add ``out``: a map of each distinct token to its share of the row's tokens.
 
-    The counts come from sorting the token array and measuring runs of equal
-    tokens, so the cost is O(n log n) in the number of tokens and no shuffle
-    is needed. An empty or null token array gives an empty map.
+    No shuffle is needed. Most sentences repeat no token, so each of theirs has
+    an equal share. For the others, counts come from sorting the token array
+    and measuring runs of equal tokens, which costs O(n log n) in the number of
+    tokens. An empty or null token array gives an empty map.
     """
     sorted_col = "__tf_sorted"
     ends_col = "__tf_run_ends"
     n = F.size(F.col(tokens))
-    staged = df.withColumn(sorted_col, F.array_sort(F.coalesce(F.col(tokens), F.array().cast("array<string>"))))
+    staged = df.withColumn(sorted_col, F.sort_array(F.coalesce(F.col(tokens), F.array().cast("array<string>"))))
     s = F.col(sorted_col)
-    # Index (0-based) of the last element of each run of equal tokens.
+    # Index (0-based) of the last element of each run of equal tokens; null if none is repeated.
     run_ends = F.when(
-        F.size(s) > 0,
+        F.size(F.array_distinct(s)) < F.size(s),
         F.filter(
             F.sequence(F.lit(0), F.size(s) - 1),
             lambda i: (i == F.size(s) - 1) | (F.element_at(s, i + 1) != F.element_at(s, i + 2)),
         ),
-    ).otherwise(F.array().cast("array<int>"))
-    staged = staged.withColumn(ends_col, run_ends)
+    )
+    staged = with_computed(staged, ends_col, run_ends)
     e = F.col(ends_col)
     entries = F.transform(
         e,
@@ -37,7 +38,8 @@ def with_term_frequency(df: DataFrame, tokens: str = "tokens", out: str = "tf")
             ((end - F.when(j == 0, F.lit(-1)).otherwise(F.element_at(e, j))) / n).alias("value"),
         ),
     )
-    tf_map = F.map_from_entries(entries).cast("map<string,double>")
+    equal = F.map_from_arrays(s, F.array_repeat(F.when(n > 0, 1 / n), F.size(s)))
+    tf_map = F.when(e.isNull(), equal).otherwise(F.map_from_entries(entries)).cast("map<string,double>")
     return with_computed(staged, out, tf_map).drop(sorted_col, ends_col)
 
 

@@ -141,3 +141,10 @@ def test_common_and_rare_terms_score_alike(spark):
     assert len(got) == n and all(r["everywhere"] == 0 for r in got)
     rare = corpus.scores.where("term <> 'everywhere'").collect()
     assert len(rare) == n and all(abs(r["tfidf"] - math.log((n + 1) / 3) / 2) < 1e-12 for r in rare)
+
+
+def test_no_array_is_sorted_by_a_function(spark):
+    """Spark calls the comparing function of array_sort for every pair, where sort_array knows the order."""
+    reviews = spark.createDataFrame([(1, "b", "A good book. A good read, good all through.")], "review_id long, asin string, text string")
+    plan = TfidfCorpus(reviews, ["all"]).by_book()._jdf.queryExecution().toString()
+    assert "sort_array" in plan and "array_sort" not in plan
